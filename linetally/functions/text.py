@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # and CR. No-break space and other Unicode spaces are not blanks.
 BLANK_CLASS = r"[ \t\n\x0B\f\r]"
 
-_EMPTY_ARRAY = F.array().cast("array<string>")
+
+def _empty_array() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +32,7 @@ def _split_keep_leading(line: Column, sep: str, trailing: str) -> Column:
     stripped = F.regexp_replace(line, trailing + r"\z", "")
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
-        .when((stripped == "") & (line != ""), _EMPTY_ARRAY)
+        .when((stripped == "") & (line != ""), _empty_array())
         .otherwise(F.split(stripped, sep, -1))
     )
 
@@ -111,7 +113,7 @@ def content_lines(content: Column | str) -> Column:
     body = F.regexp_replace(c, r"\r?\n\z", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
-        .when(c == "", _EMPTY_ARRAY)
+        .when(c == "", _empty_array())
         .otherwise(F.split(body, r"\r?\n", -1))
     )
 
