@@ -18,12 +18,15 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Read options of the table: a streamed table gains one subfolder per micro-batch.
+TABLE_OPTIONS = {**CSV_OPTIONS, "recursiveFileLookup": "true"}
+
 
 def _options_sql() -> str:
     def lit(v: str) -> str:
         return "'" + v.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
-    return ", ".join(f"{k} {lit(v)}" for k, v in CSV_OPTIONS.items())
+    return ", ".join(f"{k} {lit(v)}" for k, v in TABLE_OPTIONS.items())
 
 
 def create_csv_table(spark: SparkSession, table: str, location: str, schema: str = "word STRING, counted BIGINT") -> None:
@@ -41,3 +44,24 @@ def insert_rows(df: DataFrame, table: str) -> None:
 def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
     """Read the table back; null and empty words both read back as null."""
     return spark.table(table)
+
+
+def append_stream_to_table(stream: DataFrame, table: str, checkpoint: str):
+    """Continuously append a streaming query's rows to an existing CSV table, by position.
+
+    Columns are matched by position and cast to the table's types (an INT count is widened to
+    BIGINT). The file sink commits each micro-batch in its log and the checkpoint records the
+    source progress, so a restart from ``checkpoint`` resumes after the last appended rows; rows
+    are never overwritten. Returns the started query.
+    """
+    target = stream.sparkSession.table(table)
+    positional = stream.toDF(*target.columns)
+    casted = positional.select(*[positional[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
+    return (
+        casted.writeStream.format("csv")
+        .options(**CSV_OPTIONS)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .toTable(table)
+    )

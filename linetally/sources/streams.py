@@ -72,3 +72,18 @@ def socket_line_stream(spark: SparkSession, host: str, port: int, channel: str =
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("line"),
     )
+
+
+def table_stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) for streaming table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    A table stored as a folder of part files streams from that folder; a single Parquet file
+    streams from ``data_dir`` filtered to its file name (a file source needs a folder).
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
