@@ -83,6 +83,46 @@ SELECT a.channel, count(*)::BIGINT AS lines, max(length(a.line))::BIGINT AS max_
 FROM arrays a GROUP BY 1
 """
 
+CHANNEL_ACTIVITY_WINDOWS_SQL = r"""
+WITH lines AS (
+  SELECT line_id, any_value(channel) AS channel, any_value(arrived_at) AS arrived_at,
+         any_value(line) AS line FROM line_feed GROUP BY line_id),
+sized AS (
+  SELECT channel, time_bucket(INTERVAL 1 MINUTE, arrived_at) AS window_start, line,
+         CASE WHEN line IS NULL THEN 0 WHEN line = '' THEN 1
+              WHEN regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') = '' THEN 0
+              ELSE len(string_split_regex(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''),
+                                          '[ \t\n\x0B\f\r]+')) END AS tokens
+  FROM lines)
+SELECT channel, window_start, count(*)::BIGINT AS lines, count(*) FILTER (WHERE line IS NULL)::BIGINT AS null_lines,
+       sum(tokens)::BIGINT AS tokens
+FROM sized GROUP BY 1, 2
+"""
+
+# Java's String.hashCode in DuckDB: code points become UTF-16 units (surrogate pairs above
+# U+FFFF), folded as h = (31*h + unit) mod 2^32, then read as a signed 32-bit integer.
+DUCK_JAVA_HASH_SQL = """
+CASE WHEN k = '' THEN 0 ELSE (
+  SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (
+    SELECT list_reduce(list_prepend(0::BIGINT, flatten(list_transform(string_split(k, ''), lambda c:
+      CASE WHEN unicode(c) > 65535
+           THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)]
+           ELSE [unicode(c)] END)))::BIGINT[], lambda acc, u: (acc * 31 + u) % 4294967296) AS h))
+END
+"""
+
+KEY_HASH_BUCKET_SQL = FEED_TOKENS_SQL + """
+, keys AS (SELECT DISTINCT """ + duck_lower("word") + """ AS k FROM tokens),
+hashed AS (SELECT k, (""" + DUCK_JAVA_HASH_SQL + """)::INTEGER AS hash FROM keys)
+SELECT k AS word_key, hash, (hash % 2)::INTEGER AS bucket FROM hashed
+"""
+
+AGG_BUCKET_COUNTS_SQL = FEED_TOKENS_SQL + """
+, totals AS (SELECT """ + duck_lower("word") + """ AS k, count(*)::BIGINT AS total FROM tokens GROUP BY 1),
+hashed AS (SELECT k, total, (""" + DUCK_JAVA_HASH_SQL + """)::INTEGER AS hash FROM totals)
+SELECT (hash % 2)::INTEGER AS bucket, k AS word_key, total FROM hashed
+"""
+
 AGG_FIRST_WORD_COUNT_SQL = """
 WITH lines AS (SELECT line_id, any_value(line) AS line FROM line_feed GROUP BY line_id)
 SELECT """ + duck_upper("split_part(line, ' ', 1)") + """ AS word, count(*)::BIGINT AS counted

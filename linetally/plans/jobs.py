@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from linetally.functions import format_word_paren, space_tokens
 from linetally.operators import explode_tokens, order_ranges, running_total
 from linetally.plans.people import adults_rendered, people, validation_status
+from linetally.plans.counts import DUCK_JAVA_HASH_SQL as _DUCK_JAVA_HASH_SQL
+from linetally.plans.feed import duck_lower
 from linetally.plans.running import SOCKET_WORD_COUNTS_SQL, WHITESPACE_TOKENS_CTE
 from linetally.session import default_chunks, new_work_dir
 from linetally.sinks.snapshots import write_snapshot
@@ -162,3 +164,64 @@ SELECT line_id, pos, word,
        word || ',' || row_number() OVER (PARTITION BY word ORDER BY arrived_at, line_id, pos) AS value
 FROM tokens
 """
+
+FILE_WORD_COUNT_JOB_SQL = r"""
+WITH f AS (
+  SELECT file_id, modified_at,
+         CASE WHEN content = '' THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(content, '\r?\n$', ''), '\r?\n') END AS ls
+  FROM text_files WHERE content IS NOT NULL),
+lines AS (SELECT file_id, modified_at, CAST(unnest(generate_series(0, len(ls) - 1)) AS INTEGER) AS line_no,
+                 unnest(ls) AS line FROM f),
+arrays AS (SELECT *, CASE WHEN regexp_replace(line, ' +$', '') = '' AND line <> '' THEN []::VARCHAR[]
+                          ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks FROM lines),
+tokens AS (SELECT file_id, modified_at, line_no, unnest(toks) AS word,
+                  CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos FROM arrays),
+counted AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY modified_at, file_id, line_no, pos)::BIGINT AS count
+            FROM tokens)
+SELECT file_id, line_no, pos, word, count, '(' || word || ',' || count || ')' AS out FROM counted
+"""
+
+CASE_INSENSITIVE_COUNT_JOB_SQL = WHITESPACE_TOKENS_CTE + """
+, stop AS (SELECT arrived_at AS a, line_id AS l, pos AS p FROM tokens
+           WHERE regexp_full_match(word, '[eE][xX][iIİı][tT]') ORDER BY 1, 2, 3 LIMIT 1),
+kept AS (SELECT t.* FROM tokens t LEFT JOIN stop s ON true
+         WHERE s.a IS NULL OR t.arrived_at < s.a
+            OR (t.arrived_at = s.a AND (t.line_id < s.l OR (t.line_id = s.l AND t.pos <= s.p)))),
+counted AS (SELECT *, """ + duck_lower("word") + """ AS k,
+                   row_number() OVER (PARTITION BY """ + duck_lower("word") + """ ORDER BY arrived_at, line_id, pos)::BIGINT
+                     AS count FROM kept)
+SELECT line_id, pos, word, (""" + _DUCK_JAVA_HASH_SQL + """)::INTEGER % 2 AS bucket, count, word || '=' || count AS out
+FROM counted
+"""
+
+RESUME_WORD_COUNT_JOB_SQL = WHITESPACE_TOKENS_CTE + """
+, s AS (SELECT word AS k, count AS saved FROM saved_counts
+        WHERE snapshot_id = (SELECT max(snapshot_id) FROM saved_counts)),
+counted AS (SELECT line_id, pos, word,
+                   (coalesce(saved, 0) + row_number() OVER (PARTITION BY """ + duck_lower("word") + """
+                                                            ORDER BY arrived_at, line_id, pos))::BIGINT AS count
+            FROM tokens LEFT JOIN s ON s.k = """ + duck_lower("word") + """)
+SELECT line_id, pos, word, count, word || '=' || count AS out FROM counted
+"""
+
+SOURCE_LINE_STREAM_SQL = """
+WITH d AS (SELECT line_id, any_value(channel) AS channel, any_value(sent_at) AS sent_at,
+                  any_value(arrived_at) AS arrived_at, any_value(line) AS line FROM line_feed GROUP BY 1)
+SELECT *, row_number() OVER (ORDER BY arrived_at, line_id)::BIGINT AS seq FROM d
+"""
+
+MESSAGE_LOG_WORD_COUNT_JOB_SQL = r"""
+WITH d AS (SELECT topic, partition, "offset", any_value(ts) AS ts, any_value(value) AS value
+           FROM feed_messages GROUP BY 1, 2, 3),
+ok AS (SELECT topic, partition, "offset", ts, decode(value) AS line FROM d
+       WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL),
+stripped AS (SELECT *, regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') AS s FROM ok),
+arrays AS (SELECT *, CASE WHEN s = '' AND line <> '' THEN []::VARCHAR[]
+                          ELSE string_split_regex(s, '[ \t\n\x0B\f\r]+') END AS toks FROM stripped),
+tokens AS (SELECT topic, partition, "offset", ts, unnest(toks) AS word,
+                  CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos FROM arrays),
+counted AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY ts, topic, partition, "offset", pos)::BIGINT AS count
+            FROM tokens)
+SELECT topic, partition, "offset", pos, word, count, word || ',' || count AS value FROM counted
+"""
