@@ -51,6 +51,7 @@ CASES = [
     ("routing", "channel_routed_word_count_job", "CHANNEL_ROUTED_WORD_COUNT_JOB_SQL"),
     ("routing", "topic_word_totals", "TOPIC_WORD_TOTALS_SQL"),
     ("jobs", "file_word_count_job", "FILE_WORD_COUNT_JOB_SQL"),
+    ("models", "channel_naive_bayes", "CHANNEL_NAIVE_BAYES_SQL"),
     ("sql_views", "sink_csv_table", "SINK_CSV_TABLE_SQL"),
 ]
 
