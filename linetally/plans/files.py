@@ -94,3 +94,8 @@ def latest_file_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("n").cast("long").alias("total"), F.count(F.lit(1)).alias("files")
     )
 
+
+
+UNREADABLE_TEXT_FILES_SQL = """
+SELECT file_id, path, modified_at FROM text_files WHERE content IS NULL
+"""

@@ -99,3 +99,17 @@ def message_log_first_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-cased first word of every decodable record, counted per topic."""
     ok = decoded_messages(spark, data_dir).filter(F.col("status") == "ok")
     return ok.groupBy("topic", first_word_upper("line").alias("word")).agg(F.count(F.lit(1)).alias("counted"))
+
+
+QUARANTINED_MESSAGES_SQL = """
+WITH d AS (SELECT topic, partition, "offset", any_value(ts) AS ts, any_value(key) AS key,
+                  any_value(value) AS value FROM feed_messages GROUP BY 1, 2, 3)
+SELECT topic, partition, "offset", ts, key, value,
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'bad_utf8' END AS status
+FROM d WHERE value IS NULL OR try(decode(value)) IS NULL
+"""
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct log records that give no line, with coordinates, raw key and value bytes and status."""
+    return quarantined_messages(decoded_messages(spark, data_dir))

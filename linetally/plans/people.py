@@ -55,15 +55,24 @@ def at_least(df: DataFrame, min_age: int = 18, column: str = "age") -> DataFrame
     return df.filter(F.col(column) >= F.lit(min_age))
 
 
+def adults(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
+    """Distinct person records aged ``min_age`` or more.
+
+    Copies of a record are identical, so the age test runs before the dedupe: the bound reaches
+    the Parquet scan and rejected rows are never shuffled.
+    """
+    return distinct_by(at_least(read_table(spark, data_dir, "people"), min_age), ["person_id"])
+
+
 def filter_min_age(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
-    """Person records aged ``min_age`` or more; the bound reaches the Parquet scan."""
-    return at_least(people(spark, data_dir), min_age).select("person_id", "name", "age")
+    """Person records aged ``min_age`` or more, boundary included, no upper bound."""
+    return adults(spark, data_dir, min_age).select("person_id", "name", "age")
 
 
 def adults_rendered(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
     """Adults with their 'Name: age N' text form (null when the name is null)."""
-    adults = at_least(people(spark, data_dir), min_age)
-    return adults.select("person_id", "name", "age", format_person("name", "age").alias("out"))
+    adults_ = adults(spark, data_dir, min_age)
+    return adults_.select("person_id", "name", "age", format_person("name", "age").alias("out"))
 
 
 def validation_status(df: DataFrame, max_age: int = 130) -> DataFrame:

@@ -20,9 +20,10 @@ from linetally.sources import read_table
 
 
 def unrouted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines whose channel is missing from the channel table."""
+    """Distinct lines whose channel is missing from the channel table (retired or unknown sources)."""
     channels = read_table(spark, data_dir, "channels").select("channel")
-    return feed_lines(spark, data_dir).join(channels, "channel", "left_anti")
+    lines = feed_lines(spark, data_dir).join(channels, "channel", "left_anti")
+    return lines.select("line_id", "channel", "sent_at", "arrived_at", "line")
 
 
 def kept_routed_tokens(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
@@ -101,3 +102,9 @@ FROM kept
 TOPIC_WORD_TOTALS_SQL = _ROUTED_TOKENS_CTE + """
 SELECT topic, channel, count_key AS word, count(*)::BIGINT AS total FROM kept GROUP BY 1, 2, 3
 """
+
+UNROUTED_LINES_SQL = """
+WITH d AS (SELECT line_id, any_value(channel) AS channel, any_value(sent_at) AS sent_at,
+                  any_value(arrived_at) AS arrived_at, any_value(line) AS line FROM line_feed GROUP BY line_id)
+SELECT * FROM d WHERE channel NOT IN (SELECT channel FROM channels)
+"""

@@ -52,6 +52,9 @@ CASES = [
     ("routing", "topic_word_totals", "TOPIC_WORD_TOTALS_SQL"),
     ("jobs", "file_word_count_job", "FILE_WORD_COUNT_JOB_SQL"),
     ("models", "channel_naive_bayes", "CHANNEL_NAIVE_BAYES_SQL"),
+    ("routing", "unrouted_lines", "UNROUTED_LINES_SQL"),
+    ("messages", "message_quarantine", "QUARANTINED_MESSAGES_SQL"),
+    ("files", "unreadable_text_files", "UNREADABLE_TEXT_FILES_SQL"),
     ("sql_views", "sink_csv_table", "SINK_CSV_TABLE_SQL"),
 ]
 
