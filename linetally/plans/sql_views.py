@@ -107,11 +107,8 @@ def first_word_sql_job(
     def append_csv(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(location, batch_id))
 
-    def keep_rows(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(paths.rows, batch_id))
-
     run_until_done(
-        rows.writeStream.foreachBatch(write_batch_outputs([append_csv, keep_rows])).option(
+        rows.writeStream.foreachBatch(write_batch_outputs(paths.rows, ["word", "counted"], [append_csv])).option(
             "checkpointLocation", paths.checkpoint
         )
     )

@@ -168,17 +168,18 @@ def word_count_stream(
     if ignore_case:
         tokens = tokens.withColumn("word_key", word_key("word"))
         key = "word_key"
+    # Only what the counter needs crosses into Python.
+    tokens = tokens.select(*STREAM_ORDER, "word", *(["word_key"] if ignore_case else []))
     counted = running_count_stream(tokens, key, STREAM_ORDER, shards)
     text_col = "value" if form == "csv" else "out"
     fmt = {"csv": format_word_csv, "paren": format_word_paren, "equals": format_word_equals}[form]
     shaped = counted.withColumn(text_col, fmt("word", "count"))
     columns = ["line_id", "pos", "word", "count", text_col]
-    writers = [_rows_writer(paths.rows, columns)]
     if form == "csv":
-        writers.append(_message_writer(paths.messages, publish_topic or "counts", bootstrap_servers))
+        derived = [_message_writer(paths.messages, publish_topic or "counts", bootstrap_servers)]
     else:
-        writers.append(_text_writer(paths.text, text_col))
-    writer = shaped.writeStream.foreachBatch(write_batch_outputs(writers)).option(
+        derived = [_text_writer(paths.text, text_col)]
+    writer = shaped.writeStream.foreachBatch(write_batch_outputs(paths.rows, columns, derived)).option(
         "checkpointLocation", paths.checkpoint
     )
     run_until_done(writer, timeout)
@@ -205,10 +206,12 @@ def stop_word_count_stream(
     query. Returns the written rows: line_id, pos, word, bucket, count, out.
     """
     tokens = feed_token_stream(spark, source, "whitespace", max_files_per_trigger=max_files_per_trigger)
-    keyed = tokens.withColumn("word_key", word_key("word"))
+    keyed = tokens.select(*STREAM_ORDER, "word", word_key("word").alias("word_key"))
     counted = running_count_stream(keyed, "word_key", STREAM_ORDER, shards)
-    shaped = counted.withColumn("bucket", hash_bucket(java_string_hash("word_key"))).withColumn(
-        "out", format_word_equals("word", "count")
+    shaped = (
+        counted.withColumn("bucket", hash_bucket(java_string_hash("word_key")))
+        .withColumn("out", format_word_equals("word", "count"))
+        .withColumn("arrived_at", F.timestamp_micros("_t"))
     )
     columns = ["line_id", "pos", "word", "bucket", "count", "out", "arrived_at"]
 
@@ -216,27 +219,26 @@ def stop_word_count_stream(
         if marker_exists(spark, paths.marker):
             batch.write.format("noop").mode("overwrite").save()
             return
-        batch.persist()
-        try:
-            stop = (
-                batch.filter(equals_ignore_case("word", stop_word))
-                .agg(F.min(F.struct(*[F.col(c) for c in STREAM_ORDER], F.col("word"))).alias("s"))
-                .collect()[0]["s"]
+        staged = batch_folder(paths.sub("staged"), batch_id)
+        batch.select(*columns, "_t").write.mode("overwrite").parquet(staged)
+        rows = spark.read.parquet(staged)
+        stop = (
+            rows.filter(equals_ignore_case("word", stop_word))
+            .agg(F.min(F.struct(*[F.col(c) for c in STREAM_ORDER], F.col("word"))).alias("s"))
+            .collect()[0]["s"]
+        )
+        kept = rows
+        if stop is not None:
+            bound = F.struct(*[F.lit(stop[c]).alias(c) for c in STREAM_ORDER])
+            kept = rows.filter(at_or_before(STREAM_ORDER, bound))
+        _rows_writer(paths.rows, columns)(kept, batch_id)
+        _text_writer(paths.text, "out")(spark.read.parquet(batch_folder(paths.rows, batch_id)), batch_id)
+        if stop is not None:
+            marker = spark.createDataFrame(
+                [(batch_id, stop["line_id"], stop["pos"], stop["word"])],
+                "batch_id BIGINT, line_id BIGINT, pos INT, word STRING",
             )
-            kept = batch
-            if stop is not None:
-                bound = F.struct(*[F.lit(stop[c]).alias(c) for c in STREAM_ORDER])
-                kept = batch.filter(at_or_before(STREAM_ORDER, bound))
-            _rows_writer(paths.rows, columns)(kept, batch_id)
-            _text_writer(paths.text, "out")(kept, batch_id)
-            if stop is not None:
-                marker = spark.createDataFrame(
-                    [(batch_id, stop["line_id"], stop["pos"], stop["word"])],
-                    "batch_id BIGINT, line_id BIGINT, pos INT, word STRING",
-                )
-                marker.coalesce(1).write.mode("overwrite").parquet(paths.marker)
-        finally:
-            batch.unpersist()
+            marker.coalesce(1).write.mode("overwrite").parquet(paths.marker)
 
     writer = shaped.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     run_until_done(writer, timeout, stop_when=lambda: marker_exists(spark, paths.marker))
@@ -276,17 +278,18 @@ def resumed_count_stream(
         F.col("word").alias("word_key"), F.col("count").alias("_saved")
     )
     tokens = feed_token_stream(spark, source, "whitespace", max_files_per_trigger=max_files_per_trigger)
-    keyed = tokens.withColumn("word_key", word_key("word"))
+    keyed = tokens.select(*STREAM_ORDER, "word", word_key("word").alias("word_key"))
     counted = running_count_stream(keyed, "word_key", STREAM_ORDER, shards, out="_run")
-    resumed = counted.join(saved, "word_key", "left").withColumn(
-        "count", F.col("_run") + F.coalesce(F.col("_saved"), F.lit(0))
+    resumed = (
+        counted.join(saved, "word_key", "left")
+        .withColumn("count", F.col("_run") + F.coalesce(F.col("_saved"), F.lit(0)))
+        .withColumn("arrived_at", F.timestamp_micros("_t"))
     )
     shaped = resumed.withColumn("out", format_word_equals("word", "count"))
     columns = ["line_id", "pos", "word", "count", "out", "word_key", "arrived_at"]
-    writers = [_rows_writer(paths.rows, columns), _text_writer(paths.text, "out")]
-    writer = shaped.writeStream.foreachBatch(write_batch_outputs(writers)).option(
-        "checkpointLocation", paths.checkpoint
-    )
+    writer = shaped.writeStream.foreachBatch(
+        write_batch_outputs(paths.rows, columns, [_text_writer(paths.text, "out")])
+    ).option("checkpointLocation", paths.checkpoint)
     run_until_done(writer, timeout)
     return read_rows(
         spark,
@@ -354,9 +357,9 @@ def message_count_stream(
     counted = running_count_stream(tokens, "word", ["_t", "topic", "partition", "offset", "pos"], shards)
     shaped = counted.withColumn("value", format_word_csv("word", "count"))
     columns = ["topic", "partition", "offset", "pos", "word", "count", "value"]
-    writers = [_rows_writer(paths.rows, columns), _message_writer(paths.messages, publish_topic, bootstrap_servers)]
+    writer = write_batch_outputs(paths.rows, columns, [_message_writer(paths.messages, publish_topic, bootstrap_servers)])
     run_until_done(
-        shaped.writeStream.foreachBatch(write_batch_outputs(writers)).option("checkpointLocation", paths.checkpoint),
+        shaped.writeStream.foreachBatch(writer).option("checkpointLocation", paths.checkpoint),
         timeout,
     )
     return read_rows(spark, paths.rows, MESSAGE_ROWS)

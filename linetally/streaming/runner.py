@@ -27,17 +27,24 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def write_batch_outputs(
-    writers: Sequence[Callable[[DataFrame, int], None]],
+    rows_folder: str,
+    columns: Sequence[str],
+    derived: Sequence[Callable[[DataFrame, int], None]] = (),
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that runs several idempotent writers over one cached batch."""
+    """A ``foreachBatch`` function: write the batch's rows once, then derive other outputs from them.
+
+    The rows go to this batch's folder under ``rows_folder`` (replaced on a retry). The derived
+    writers (text lines, message records, ...) read those written rows back, so the batch's plan,
+    including any stateful step, runs once and every output holds exactly the same rows.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for w in writers:
-                w(batch, batch_id)
-        finally:
-            batch.unpersist()
+        folder = batch_folder(rows_folder, batch_id)
+        batch.select(*columns).write.mode("overwrite").parquet(folder)
+        if derived:
+            written = batch.sparkSession.read.parquet(folder)
+            for w in derived:
+                w(written, batch_id)
 
     return run
 
