@@ -6,7 +6,6 @@ Stream order is arrival order: ``arrived_at``, then ``line_id``, then the token
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linetally.functions import space_tokens, token_count, whitespace_tokens, word_key
 from linetally.operators import distinct_by, explode_tokens, order_ranges
@@ -66,10 +65,6 @@ def line_token_counts(lines: DataFrame, tokenizer: str = "whitespace") -> DataFr
     return lines.withColumn("tokens", token_count(TOKENIZERS[tokenizer]("line")))
 
 
-def order_struct(*cols: str):
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def duck_lower(expr: str) -> str:
     """DuckDB SQL for full Unicode lower-casing of ``expr`` as Spark does it.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PERSON_SCHEMA = "name STRING, age INT"
 
@@ -17,4 +16,4 @@ def people_collection(spark: SparkSession, records: Iterable[tuple], schema: str
     does not keep.
     """
     rows = [(i, *r) for i, r in enumerate(records)]
-    return spark.createDataFrame(rows, schema=f"idx BIGINT, {schema}").withColumn("idx", F.col("idx"))
+    return spark.createDataFrame(rows, schema=f"idx BIGINT, {schema}")
