@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,15 @@ def work_root(spark: SparkSession) -> str:
 
     It is the folder the session names in ``spark.checkpoint.dir``. On a cluster this must be a
     shared file system (HDFS, S3, ...), never a machine-local folder, so the setting is read and
-    never invented here.
+    never invented there. A session on one machine (``local[...]``) without the setting gets a fresh
+    temporary folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linetally-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
