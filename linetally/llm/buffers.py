@@ -89,15 +89,21 @@ def word_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids, np.searchsorted(starts, offsets)
 
 
+def runs_of_words(ids: np.ndarray, words: int) -> np.ndarray:
+    """Identifiers of the runs of ``words`` words that start at each word."""
+    run = ids.copy()
+    for k in range(1, words):
+        run = mixed(run[:-1] * MULTIPLIERS[k]) + ids[k:] if len(run) > 1 else run[:0]
+    return run
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
     """For each text, the sorted identifiers of its distinct runs of ``words`` words.
 
     A text of fewer words is one run as a whole; a text without words has an empty set.
     """
     ids, at = word_ids(data, offsets)
-    run = ids.copy()
-    for k in range(1, words):
-        run = mixed(run[:-1] * MULTIPLIERS[k]) + ids[k:] if len(run) > 1 else run[:0]
+    run = runs_of_words(ids, words)
     out = []
     for begin, end in zip(at[:-1].tolist(), at[1:].tolist()):
         if end - begin >= words:
@@ -114,3 +120,21 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
         else:
             out.append(run[:0])
     return out
+
+
+_MARKS = np.isin(np.arange(256), list(b".,;:!?'\"-()[]{}*_"))
+
+
+def without_marks(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII punctuation as blanks, so that words match with or without it."""
+    return np.where(_MARKS[data], np.uint8(32), data)
+
+
+def slices(offsets: np.ndarray, limit: int = _SLICE) -> list[tuple[int, int]]:
+    """Ranges of whole texts that hold up to ``limit`` bytes each, or one longer text."""
+    out, begin = [], 0
+    while begin < len(offsets) - 1:
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, side="right")) - 1)
+        out.append((begin, end))
+        begin = end
+    return out
