@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,22 @@ def default_chunks(spark: SparkSession) -> int:
     except (TypeError, ValueError):
         value = spark.sparkContext.defaultParallelism
     return max(1, value)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within it, each finished action gives up its shuffle files at once.
+
+    For steps whose result is a written table: nothing reads their shuffles again, and left alone
+    they would fill the executors' disks until the driver happens to collect garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
