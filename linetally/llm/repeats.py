@@ -7,12 +7,13 @@ Buckets of one member are final, and no deeper name is ever compared for them.
 
 Spark sorts only a sparse set of positions. Every window of ``length`` bytes has an anchor, the
 gram of lowest name in it, which depends on the window's bytes alone. A run of neighbouring windows
-with one anchor travels as one row:
+with one anchor travels as one row, and the same step settles runs at every level:
 
-1. Runs are sorted by (anchor, name of the whole run). A run whose whole bytes occurred earlier is
-   settled. A run alone in its anchor's bucket is new text.
-2. Only what remains, runs that share an anchor but differ somewhere, is refined to single windows.
-3. The marks meet the texts again, and each text is cut once.
+1. Runs are sorted by (bucket, name of the whole run). A run whose whole bytes occurred earlier is
+   settled. A run alone in its bucket is new text.
+2. Runs that share a bucket but differ somewhere are cut into short runs. Their bucket is the core
+   that all windows of the short run contain, so only those next to a difference stay open.
+3. What is open still is settled window by window. The marks meet the texts, and each is cut once.
 
 No step holds a bucket in memory: rows arrive sorted, and one row is carried from batch to batch.
 """
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.buffers import BYTE_IDS, MULTIPLIERS, mixed, ranges, text_bytes
-from linetally.session import new_work_dir
+from linetally.session import new_work_dir, shuffles_released
 
 #: Positions worked on at once; numpy's intermediate arrays then stay near the processor.
 _SLICE = 1 << 20
@@ -61,28 +63,44 @@ class _Names:
             depth, level = 2 * depth, level + 1
         self._names, self._depth = names, depth
 
-    def at(self, starts: np.ndarray) -> np.ndarray:
-        """Names of the windows that start there, at full depth."""
-        return mixed(_pair(self._names[starts], self._names[starts + self.length - self._depth], 11))
+    def at(self, starts: np.ndarray, depth: int | None = None) -> np.ndarray:
+        """Names of the strings that start there, of full or nearly full length."""
+        return mixed(_pair(self._names[starts], self._names[starts + (depth or self.length) - self._depth], 11))
+
+    def anchor(self) -> np.ndarray:
+        """The place of the anchor of each window; the leftmost of equal grams."""
+        least = (self.anchors & ~_LOW) | np.arange(len(self.anchors), dtype=np.uint64)
+        reach = 1
+        while reach < self.windows:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        return (least & _LOW).astype(np.int64)
+
+    def whole(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Names of all bytes of runs of windows."""
+        return mixed(_pair(self.at(first), self.at(first + size - 1), 10) + size.astype(np.uint64))
 
 
 def _runs(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Anchor, name, first window and number of windows of each run in a slice."""
     names = _Names(data, length)
-    least = (names.anchors & ~_LOW) | np.arange(len(names.anchors), dtype=np.uint64)
-    reach = 1
-    while reach < names.windows:
-        least = np.minimum(least[:-reach], least[reach:])
-        reach *= 2
     count = len(data) - length + 1
-    anchor = (least[:count] & _LOW).astype(np.int64)
+    anchor = names.anchor()[:count]
     anchor[~valid[:count]] = -1
     first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
     size = np.diff(np.append(first, count))
     real = anchor[first] >= 0
     first, size = first[real], size[real]
-    whole = mixed(_pair(names.at(first), names.at(first + size - 1), 10) + size.astype(np.uint64))
-    return names.anchors[anchor[first]], whole, first, size
+    return names.anchors[anchor[first]], names.whole(first, size), first, size
+
+
+def _rows(bucket: np.ndarray, name: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Runs to be sorted. Half a bucket's name will do: two buckets in one only cost a closer look."""
+    half = (bucket >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(half), pa.array(name.view(np.int64)), pa.array(doc, pa.int64()), pa.array(at)],
+        names=["bucket", "name", "doc", "at"],
+    )
 
 
 def _packed(start: np.ndarray, size: np.ndarray | int, open_: np.ndarray | int = 0) -> np.ndarray:
@@ -100,18 +118,10 @@ def _find_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             end = min(len(data), begin + _SLICE)
             anchor, name, first, size = _runs(data[begin:end], valid[begin:end], length)
             owner = np.searchsorted(offsets, first + begin, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((anchor >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array(name.view(np.int64)),
-                    pa.array(docs[owner]),
-                    pa.array(_packed(first + begin - offsets[owner], size)),
-                ],
-                names=["bucket", "name", "doc", "at"],
-            )
-
-
-def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _rows(anchor, name, docs[owner], _packed(first + begin - offsets[owner], size))
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks from runs sorted by bucket, name, document and place.
 
     A run equal to an earlier one is marked as repeated. The first run of each name is marked as open
@@ -145,48 +155,35 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([last[2]], pa.int64()), pa.array([last[3] | 1], pa.int64())], names=["doc", "at"])
 
 
-def _marks(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and openness of one text's marks."""
+def _marks(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of one text's marks."""
     value = column[row].values
     packed = np.zeros(0, np.int64) if value is None else value.to_numpy(zero_copy_only=False)
-    return packed >> 20, (packed >> 1) & ((1 << 19) - 1), (packed & 1).astype(bool)
+    return packed >> 20, (packed >> 1) & ((1 << 19) - 1)
 
 
-def _open_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The name of every single window in the open runs of each text."""
+def _finer_runs(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
+    """The open runs of each text in pieces of at most ``block`` windows, cut at fixed steps from the anchor."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for row, doc in enumerate(batch.column(0).to_pylist()):
-            start, size, open_ = _marks(batch.column(2), row)
-            starts = np.sort(ranges(start[open_], size[open_]))
+            start, size = _marks(batch.column(2), row)
+            starts = np.sort(ranges(start, size))
             text = data[offsets[row] : offsets[row + 1]]
             while len(starts):
                 begin = starts[0]
                 now = starts[: np.searchsorted(starts, begin + _SLICE - length + 1)]
-                names = _Names(text[begin : now[-1] + length], length).at(now - begin)
-                parts.append((names.view(np.int64), np.full(len(now), doc), now))
                 starts = starts[len(now) :]
-        if parts:
-            name, doc, at = (np.concatenate(x) for x in zip(*parts))
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(doc), pa.array(at)], names=["name", "doc", "at"])
-
-
-def _settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Marks for windows, sorted by name, document and place, that are not the first of their name."""
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        name, doc, at = (batch.column(i).to_numpy() for i in range(3))
-        if last is not None:
-            name, doc, at = (np.concatenate(([x], y)) for x, y in zip(last, (name, doc, at)))
-        new = np.concatenate(([True], name[1:] != name[:-1]))
-        heads = np.flatnonzero(new)
-        head = heads[np.cumsum(new) - 1]
-        out = np.flatnonzero((doc != doc[head]) | (at != at[head]))
-        last = (name[heads[-1]], doc[heads[-1]], at[heads[-1]])
-        yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(_packed(at[out], 1))], names=["doc", "at"])
+                names = _Names(text[begin : now[-1] + length], length)
+                now = now - begin
+                anchor = names.anchor()[now]
+                step = (anchor - now) // block
+                new = (np.diff(now) != 1) | (np.diff(anchor) != 0) | (np.diff(step) != 0)
+                first = np.flatnonzero(np.concatenate(([True], new)))
+                size = np.diff(np.append(first, len(now)))
+                core = names.at(anchor[first] - step[first] * block, length - block + 1)
+                at = _packed(now[first] + begin, size)
+                yield _rows(core, names.whole(now[first], size), np.full(len(first), doc), at)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -198,11 +195,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             text = data[offsets[row] : offsets[row + 1]]
             spans = removed = 0
             edges = np.zeros(len(text) + 1, np.int32)
-            for column in (1, 2):
-                start, size, open_ = _marks(batch.column(column), row)
-                start, size = start[~open_], size[~open_]
-                np.add.at(edges, start, 1)
-                np.add.at(edges, start + size + length - 1, -1)
+            start, size = _marks(batch.column(1), row)
+            np.add.at(edges, start, 1)
+            np.add.at(edges, start + size + length - 1, -1)
             if edges.any():
                 gone = np.cumsum(edges[:-1]) > 0
                 removed = int(gone.sum())
@@ -215,7 +210,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         n_bytes, n_removed, n_spans, digest = zip(*figures) if figures else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(3),
+                batch.column(2),
                 pa.array(texts, pa.string()),
                 pa.array(n_bytes, pa.int64()),
                 pa.array(n_removed, pa.int64()),
@@ -226,8 +221,21 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         )
 
 
-def _by_doc(marks: DataFrame, name: str) -> DataFrame:
-    return marks.groupBy(F.col("doc").alias(f"{name}_doc")).agg(F.collect_list("at").alias(name))
+def _is_open() -> Column:
+    return F.col("at").bitwiseAND(F.lit(1)) == 1
+
+
+def _by_doc(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(F.col("doc").alias("marked")).agg(F.collect_list("at").alias("marks"))
+
+
+def _settled(runs: DataFrame) -> DataFrame:
+    """Marks of the runs, written to the shared folder; what was sorted for them is then given up."""
+    folder = new_work_dir(runs.sparkSession, "repeats")
+    marks = runs.repartition("bucket").sortWithinPartitions("bucket", "name", "doc", "at").mapInArrow(_settle, _MARKS)
+    with shuffles_released(runs.sparkSession):
+        marks.write.parquet(folder)
+    return runs.sparkSession.read.parquet(folder)
 
 
 def cut_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,31 +252,19 @@ def cut_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    spark = docs.sparkSession
     key: Column = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
     texts = docs.select(key.alias("doc"), F.col(text).cast("string").alias("text"))
-    runs = texts.mapInArrow(lambda batches: _find_runs(batches, length), _RUNS)
-    settled = runs.repartition("bucket").sortWithinPartitions("bucket", "name", "doc", "at").mapInArrow(_settle_runs, _MARKS)
-    # Both the refinement and the cut read the marks, so they are kept in the shared folder.
-    folder = new_work_dir(spark, "repeats")
-    _by_doc(settled, "marks").write.parquet(folder)
-    marks = spark.read.parquet(folder)
+    marks = [_settled(texts.mapInArrow(lambda batches: _find_runs(batches, length), _RUNS))]
+    short = min(8, length - (1 << int(np.log2(length))) + 1)
+    for block in (short, 1):
+        loose = texts.join(_by_doc(marks[-1].where(_is_open())), F.col("doc") == F.col("marked"))
+        finer = loose.select("doc", "text", "marks").mapInArrow(lambda x, n=block: _finer_runs(x, length, n), _RUNS)
+        marks.append(_settled(finer))
 
     rest = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept_sha256")]
     own = docs.select(key.alias("_key"), F.col(text).cast("string").alias("_text"), F.struct(*rest).alias("_row"))
-    loose = marks.where(F.exists("marks", lambda x: x.bitwiseAND(F.lit(1)) == 1))
-    windows = (
-        own.select("_key", "_text")
-        .join(loose, F.col("_key") == F.col("marks_doc"))
-        .select("_key", "_text", "marks")
-        .mapInArrow(lambda batches: _open_windows(batches, length), "name long, doc long, at long")
-    )
-    found = windows.repartition("name").sortWithinPartitions("name", "doc", "at").mapInArrow(_settle_windows, _MARKS)
-    joined = (
-        own.join(marks, F.col("_key") == F.col("marks_doc"), "left")
-        .join(_by_doc(found, "more"), F.col("_key") == F.col("more_doc"), "left")
-        .select("_text", "marks", "more", "_row")
-    )
+    found = _by_doc(reduce(DataFrame.union, marks).where(~_is_open()))
+    joined = own.join(found, F.col("_key") == F.col("marked"), "left").select("_text", "marks", "_row")
     row_type = own.schema["_row"].dataType.simpleString()
     cut = joined.mapInArrow(
         lambda batches: _cut(batches, length),
