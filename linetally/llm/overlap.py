@@ -31,8 +31,8 @@ from linetally.session import new_work_dir
 BLOCK_DOCS, BLOCK_GRAMS = 1024, 2_000_000
 #: An n-gram in more documents of a block than this is multiplied as a dense column.
 _DENSE = 48
-#: Parts beyond the bound, so that equal parts which are empty in both can be told from the rest.
-_SPARE = 3
+#: Sets of up to this many n-grams meet by their lowest n-grams; they are too small to be cut in parts.
+_SMALL = 40
 
 
 class _Sizes:
@@ -42,35 +42,54 @@ class _Sizes:
         self.share = share
         self.upper = np.zeros(1, np.int64)
 
-    def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each size, and the number of parts of every class so far."""
+    def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class of each size; the number of parts of every class, and how many are to spare.
+
+        Linked sets of a class differ in ``bound`` n-grams at most, so with ``bound + 1 + spare``
+        parts more than ``spare`` of them are the same in both.
+        """
         most = int(sizes.max(initial=1))
         upper = self.upper.tolist()
         while len(upper) < 3 or upper[-2] < most:
             upper.append(max(upper[-1] + 1, math.floor((upper[-1] + 1) / self.share)))
         self.upper = np.array(upper)
-        differ = [2 * top * (1 - self.share) // (1 + self.share) for top in upper]
-        return np.searchsorted(self.upper, sizes), np.array([d + 1 + (_SPARE if d else 0) for d in differ])
+        bound = np.array([2 * top * (1 - self.share) // (1 + self.share) for top in upper], np.int64)
+        spare = 4 + bound // 4
+        return np.searchsorted(self.upper, sizes), bound + 1 + spare, spare
+
 
+def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """(point, row of the set): any two linked sets have a point in common.
 
-def _parts(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
-    """(part identifier, row of the set) for each set in its own class and the next."""
-    own, counts = classes.of(sizes)
+    A set meets others of its own size class and the next by the parts of its n-grams. Parts of fewer
+    than two n-grams say little and are left out. Sets with more of those than there are parts to
+    spare, and small sets, meet by their lowest n-grams instead: two linked sets share one of them.
+    """
+    own, parts_of, spare_of = classes.of(sizes)
+    last_small = int(np.searchsorted(classes.upper, _SMALL))
     grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    thin = np.zeros(len(sets), bool)
     out_names, out_rows = [], []
     for kind in (own, own + 1):
-        parts = counts[kind]
-        part = ((grams >> np.uint64(32)) * parts[rows].astype(np.uint64)) >> np.uint64(32)
-        new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (rows[1:] != rows[:-1]))))
-        row = rows[new]
+        big = kind[rows] > last_small
+        if not big.any():
+            continue
+        row, gram = rows[big], grams[big]
+        part = ((gram >> np.uint64(32)) * parts_of[kind][row].astype(np.uint64)) >> np.uint64(32)
+        new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
+        strong = np.diff(np.append(new, len(gram))) > 1
+        row = row[new]
         place = kind[row].astype(np.uint64) * MULTIPLIERS[1] + part[new]
-        out_names.append(mixed(np.add.reduceat(grams, new) * MULTIPLIERS[2] + place))
-        out_rows.append(row)
-        empty = parts - np.bincount(row, minlength=len(sets))
-        for x in np.flatnonzero((empty > _SPARE) & (sizes > 0)).tolist():
-            gaps = np.setdiff1d(np.arange(parts[x]), part[new][row == x].astype(np.int64))
-            out_names.append(mixed(gaps.astype(np.uint64) + np.uint64(kind[x]) * MULTIPLIERS[3]))
-            out_rows.append(np.full(len(gaps), x))
+        out_names.append(mixed(np.add.reduceat(gram, new) * MULTIPLIERS[2] + place)[strong])
+        out_rows.append(row[strong])
+        weak = parts_of[kind] - np.bincount(row[strong], minlength=len(sets))
+        thin |= (weak > spare_of[kind]) & (kind > last_small)
+    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    lowest = sizes + 1 + -sizes * classes.share.numerator // classes.share.denominator
+    for chosen, factor in ((own <= last_small, MULTIPLIERS[5]), (thin, MULTIPLIERS[6])):
+        low = (place < lowest[rows]) & chosen[rows]
+        out_names.append(mixed(grams[low] * factor))
+        out_rows.append(rows[low])
     return np.concatenate(out_names), np.concatenate(out_rows)
 
 
@@ -92,7 +111,7 @@ def sum_(values: np.ndarray) -> np.uint64:
     return np.add.reduce(values, dtype=np.uint64)
 
 
-def _part_rows(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> Iterator[pa.RecordBatch]:
+def _points(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> Iterator[pa.RecordBatch]:
     classes = _Sizes(share)
     for batch in batches:
         docs = batch.column(0).to_numpy()
@@ -104,23 +123,23 @@ def _part_rows(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -
         rows = sorted(first.values())
         for begin in range(0, len(rows), 500):
             some = rows[begin : begin + 500]
-            names, owner = _parts([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs[np.array(some)[owner]])], names=["part", "doc"])
+            names, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs[np.array(some)[owner]])], names=["point", "doc"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties each document of a part to the first one there; rows come sorted by part and document."""
+    """Ties each document of a point to the first one there; rows come sorted by point and document."""
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        part, doc = (batch.column(i).to_numpy() for i in range(2))
+        point, doc = (batch.column(i).to_numpy() for i in range(2))
         if last is not None:
-            part, doc = np.concatenate(([last[0]], part)), np.concatenate(([last[1]], doc))
-        new = np.concatenate(([True], part[1:] != part[:-1]))
+            point, doc = np.concatenate(([last[0]], point)), np.concatenate(([last[1]], doc))
+        new = np.concatenate(([True], point[1:] != point[:-1]))
         heads = np.flatnonzero(new)
         head = doc[heads[np.cumsum(new) - 1]]
-        last = part[heads[-1]], doc[heads[-1]]
+        last = point[heads[-1]], doc[heads[-1]]
         pairs = np.unique(np.stack((doc, head), 1)[doc != head], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -222,9 +241,9 @@ def overlap_groups(
     sets = spark.read.parquet(f"{folder}/sets")
     firsts = sets.where("size > 0").groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("size").alias("size"))
 
-    parts = texts.mapInArrow(lambda x: _part_rows(x, words, ratio), "part long, doc long")
+    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, doc long")
     near = components(
-        parts.repartition("part").sortWithinPartitions("part", "doc").mapInArrow(_agreeing, "a long, b long")
+        points.repartition("point").sortWithinPartitions("point", "doc").mapInArrow(_agreeing, "a long, b long")
     )
     members = near.join(firsts.select(F.col("first").alias("node"), "size"), "node")
     blocks = members.groupBy("component").agg(
