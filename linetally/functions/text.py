@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # The blanks that separate whitespace tokens: space, tab, LF, vertical tab (U+000B), form feed
 # and CR. No-break space and other Unicode spaces are not blanks.
+BLANKS = " \t\n\x0b\f\r"
 BLANK_CLASS = r"[ \t\n\x0B\f\r]"
 
 
@@ -25,11 +26,11 @@ def _col(c: Column | str) -> Column:
 def _split_keep_leading(line: Column, sep: str, trailing: str) -> Column:
     """Split ``line`` at ``sep`` the way a Java ``String.split`` with limit 0 does.
 
-    Trailing separators are removed first (``\\z`` anchors at the very end, unlike ``$``), a
+    The characters in ``trailing`` are removed from the end first, in one pass from there; a
     non-empty line made only of separators gives no tokens, an empty line gives one empty token,
     and leading separators give one empty first token. Null stays null.
     """
-    stripped = F.regexp_replace(line, trailing + r"\z", "")
+    stripped = F.rtrim(line, F.lit(trailing))
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
         .when((stripped == "") & (line != ""), _empty_array())
@@ -39,12 +40,12 @@ def _split_keep_leading(line: Column, sep: str, trailing: str) -> Column:
 
 def whitespace_tokens(line: Column | str) -> Column:
     """Tokens separated by runs of ASCII blanks (space, tab, LF, U+000B, FF, CR)."""
-    return _split_keep_leading(_col(line), BLANK_CLASS + "+", BLANK_CLASS + "+")
+    return _split_keep_leading(_col(line), BLANK_CLASS + "+", BLANKS)
 
 
 def space_tokens(line: Column | str) -> Column:
     """Tokens separated by each single space; tabs and other blanks stay inside tokens."""
-    return _split_keep_leading(_col(line), " ", " +")
+    return _split_keep_leading(_col(line), " ", " ")
 
 
 def token_count(tokens: Column) -> Column:
@@ -69,17 +70,18 @@ def first_word_upper(line: Column | str) -> Column:
 def java_string_hash(word: Column | str) -> Column:
     """Java's ``String.hashCode``: fold ``h = 31*h + unit`` over UTF-16 code units, as a signed int.
 
-    The UTF-16 units come from the hex form of the UTF-16BE bytes, four hex digits per unit. The
-    fold runs modulo 2^32 in BIGINT so that ANSI overflow checks never fire.
+    One pass over the characters; those above U+FFFF count as their two surrogate units. The fold
+    runs modulo 2^32 in BIGINT so that ANSI overflow checks never fire.
     """
     w = _col(word)
-    hexed = F.hex(F.encode(w, "UTF-16BE"))
-    units = F.transform(
-        F.sequence(F.lit(0), (F.length(hexed) / 4).cast("int") - 1),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-    )
-    folded = F.aggregate(units, F.lit(0).cast("long"), lambda h, u: (h * 31 + u) % F.lit(4294967296))
-    unsigned = F.when(F.length(hexed) == 0, F.lit(0).cast("long")).otherwise(folded)
+
+    def step(h: Column, character: Column) -> Column:
+        point = F.ascii(character).cast("long")
+        rest = point - 65536
+        pair = (h * 31 + F.shiftright(rest, 10) + 55296) % F.lit(4294967296) * 31 + rest.bitwiseAND(F.lit(1023)) + 56320
+        return F.when(point < 65536, h * 31 + point).otherwise(pair) % F.lit(4294967296)
+
+    unsigned = F.aggregate(F.split(w, ""), F.lit(0).cast("long"), step)
     signed = F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(4294967296)).otherwise(unsigned)
     return F.when(w.isNull(), F.lit(None)).otherwise(signed).cast("int")
 

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for inputs whose rows that share a key are identical copies.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a key delivered very
-    many times is collapsed inside each map task before the shuffle and cannot overload a reducer.
+    Since copies are equal in every column, distinct rows are distinct keys. Spark plans that as a
+    hash aggregate with a map-side partial step, so a key delivered very many times is collapsed
+    inside each map task before the shuffle and cannot overload a reducer. Select the columns that
+    are needed first; ``keys`` must be among them.
     """
-    return df.dropDuplicates(list(keys))
+    missing = set(keys) - set(df.columns)
+    if missing:
+        raise ValueError(f"key columns are missing: {sorted(missing)}")
+    return df.distinct()
 
 
 def with_copies(df: DataFrame, keys: Sequence[str], copies: str = "copies") -> DataFrame:

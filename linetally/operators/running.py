@@ -25,13 +25,15 @@ ColumnOrName = Column | str
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` (a new folder) and return a frame reading it back.
+    """Write ``df`` as Parquet to ``path`` and return a frame reading it back.
+
+    The folder belongs to this one step of a job: a retry of the step replaces what it left there.
 
     Used where a frame with nondeterministic parts (sampled range bounds, partition ids) is
     consumed by more than one branch of a plan: every branch then reads the same rows. It also
     cuts the lineage, so a lost executor never recomputes the upstream shuffles.
     """
-    df.write.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -59,12 +61,14 @@ def running_total(
     chunk: str = "chunk",
     value: ColumnOrName | None = None,
     out: str = "count",
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the running count (or running sum of ``value``) per ``keys`` in ``order``.
 
     ``df`` must carry a chunk column from :func:`order_ranges` (any function of the order key
     that never decreases works). ``order`` must be unique within a key so the result is
-    deterministic; key columns must not be null.
+    deterministic; key columns must not be null. ``before`` (the keys and ``before``) holds totals
+    to go on from; it is joined to the small table of offsets, so hot keys stay spread.
     """
     keys = list(keys)
     part = [chunk, *keys]
@@ -85,6 +89,9 @@ def running_total(
     offsets = per_chunk.select(
         *part, F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).cast("long").alias("_offset")
     )
+    if before is not None:
+        start = F.col("_offset") + F.coalesce(F.col("before"), F.lit(0))
+        offsets = offsets.join(before, keys, "left").select(*part, start.alias("_offset"))
     return (
         with_local.join(offsets, part)
         .withColumn(out, F.col("_offset") + F.col("_local"))

@@ -69,7 +69,7 @@ def case_insensitive_count_job(
     totals = stream_jobs.final_totals(rows)
     totals.write.mode("overwrite").parquet(paths.sub("totals"))
     state = totals.select(F.lit(1).cast("long").alias("snapshot_id"), "word", "count", "taken_at")
-    write_snapshot(state, paths.sub("snapshots"))
+    write_snapshot(state, 1, paths.sub("snapshots"))
     return rows.select("line_id", "pos", "word", "bucket", "count", "out")
 
 
@@ -100,7 +100,7 @@ def source_line_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     """Distinct lines of the streamed feed with their 1-based position in arrival order."""
     paths = _paths(spark, "line-stream", work_dir)
     source = table_stream_location(spark, data_dir, "line_feed")
-    return stream_jobs.sequenced_line_stream(spark, source, paths, chunks=default_chunks(spark))
+    return stream_jobs.sequenced_line_stream(spark, source, paths)
 
 
 def sink_text_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

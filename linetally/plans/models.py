@@ -18,7 +18,7 @@ from linetally.operators import explode_tokens
 from linetally.plans.feed import duck_lower, feed_lines
 from linetally.sources import read_table
 
-TRAIN_BEFORE = "2026-03-07 00:00:00"
+TRAIN_BEFORE = "2026-03-07 00:00:00+00:00"
 
 
 def _features(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from linetally.sources import read_table
 from linetally.streaming import jobs as stream_jobs
 from linetally.streaming.jobs import JobPaths, feed_line_stream
 
-CUTOFF = "2026-03-05 00:00:00"
+CUTOFF = "2026-03-05 00:00:00+00:00"
 
 STREAM_STOP_RESUME_SQL = WHITESPACE_TOKENS_CTE + """
 SELECT line_id, pos, word, count, word || '=' || count AS out FROM (
@@ -59,9 +59,6 @@ def sink_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         source_view, view = f"InputTable_{suffix}_{part}", f"word_{suffix}_{part}"
         register_stream_view(feed_line_stream(spark, (stage, "*.parquet")), source_view)
         define_word_view(spark, source_view, view)
-        query = append_stream_to_table(first_word_query(spark, view), table, paths.checkpoint)
-        query.awaitTermination(1800)
-        if query.exception() is not None:
-            raise query.exception()
+        append_stream_to_table(first_word_query(spark, view), table, paths.checkpoint)
     return read_csv_table(spark, table)
 

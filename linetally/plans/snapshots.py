@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.plans.counts import agg_word_totals
 from linetally.plans.feed import duck_lower
-from linetally.session import new_work_dir
+from linetally.session import work_root
 from linetally.sinks.snapshots import write_snapshot
 from linetally.sources import read_table
 
@@ -72,14 +72,14 @@ def snapshot_upsert_counts(spark: SparkSession, data_dir: str, snapshot_dir: str
     """Merge the feed's word totals into the latest saved snapshot and write it as a new snapshot.
 
     The input snapshots are never modified. The new snapshot is written under ``snapshot_dir``
-    (a fresh folder in the shared work area by default) by replacing exactly its own
+    (``snapshots`` in the shared work area by default) by replacing exactly its own
     ``snapshot_id`` partition, so rerunning on the same inputs leaves one identical snapshot.
     """
     saved = read_table(spark, data_dir, "saved_counts")
     taken_at = read_table(spark, data_dir, "line_feed").select(F.max("arrived_at")).scalar()
     new = merged_snapshot(saved, agg_word_totals(spark, data_dir), taken_at)
-    target = snapshot_dir or new_work_dir(spark, "snapshots")
-    return write_snapshot(new, target)
+    latest = saved.select(F.max("snapshot_id")).scalar()
+    return write_snapshot(new, latest + 1, snapshot_dir or f"{work_root(spark)}/snapshots")
 
 
 SNAPSHOT_UPSERT_COUNTS_SQL = r"""

@@ -66,19 +66,15 @@ def sql_stream_view(
 def sql_derived_view(
     spark: SparkSession,
     data_dir: str,
-    view: str | None = None,
-    source_view: str | None = None,
+    view: str = "word",
+    source_view: str = "InputTable",
     work_dir: str | None = None,
 ) -> DataFrame:
     """Rows of SELECT word, 1 AS counted over a first-word view created only if absent.
 
-    View names default to fresh ones so independent runs in one session do not share views; pass
-    ``view`` to reuse (and then keep) an existing view of that name.
+    An existing view named ``view`` is kept as it is and queried.
     """
     paths = JobPaths(work_dir or new_work_dir(spark, "derived-view"))
-    suffix = uuid.uuid4().hex[:8]
-    source_view = source_view or f"InputTable_{suffix}"
-    view = view or f"word_{suffix}"
     register_stream_view(feed_line_stream(spark, table_stream_location(spark, data_dir, "line_feed")), source_view)
     define_word_view(spark, source_view, view)
     _run_to_parquet(first_word_query(spark, view), paths)

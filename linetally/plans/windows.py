@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linetally.plans.feed import feed_tokens
 from linetally.plans.running import SPACE_TOKENS_CTE
 from linetally.session import new_work_dir
 from linetally.sources.streams import table_stream_location
@@ -19,41 +17,13 @@ FROM tokens GROUP BY 1, 2, 3
 """
 
 
-def window_counts(tokens: DataFrame, width: str) -> DataFrame:
-    """Tokens per (tumbling window of arrived_at, exact word), windows aligned to the epoch."""
-    counts = tokens.groupBy(F.window("arrived_at", width), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
-    )
-
-
-def close_open_windows(spark: SparkSession, data_dir: str, width: str, watermark) -> DataFrame:
-    """Windows a finished bounded stream never closed: those ending after its final watermark.
-
-    When a replay runs out of input the watermark stops short of the last windows; at end of input
-    they can no longer change, so they are counted directly from the input.
-    """
-    tokens = feed_tokens(spark, data_dir, "space", keep=("arrived_at",))
-    counts = window_counts(tokens, width)
-    if watermark is None:
-        return counts
-    bound = F.to_timestamp(F.lit(watermark))
-    return counts.filter(F.col("window_end") > bound)
-
-
 def stream_tumbling_count(
     spark: SparkSession, data_dir: str, width: str = "5 seconds", delay: str = "1 minute", work_dir: str | None = None
 ) -> DataFrame:
     """Count each exact space token per tumbling window of arrival time, every window closed.
 
-    The streaming job emits windows in append mode as the watermark passes them; at the end of
-    the bounded input the windows still open are closed and added.
+    The streaming job writes each window once it can no longer change; at the end of the bounded
+    input the windows still open are closed and added.
     """
     paths = JobPaths(work_dir or new_work_dir(spark, "tumbling-count"))
-    source = table_stream_location(spark, data_dir, "line_feed")
-    emitted, watermark = tumbling_count_stream(spark, source, paths, width, delay)
-    rest = close_open_windows(spark, data_dir, width, watermark)
-    if watermark is not None:
-        bound = F.to_timestamp(F.lit(watermark))
-        emitted = emitted.filter(F.col("window_end") <= bound)
-    return emitted.unionByName(rest)
+    return tumbling_count_stream(spark, table_stream_location(spark, data_dir, "line_feed"), paths, width, delay)

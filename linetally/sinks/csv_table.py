@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally.streaming.runner import batch_folder, run_until_done
+
 # Writer and reader options: no header; quote fields holding a comma, quote or line break and
 # double embedded quotes (RFC 4180); keep outer blanks; write null and '' alike as an empty field;
 # split records only at LF so a CR inside a quoted field survives.
@@ -46,22 +50,23 @@ def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def append_stream_to_table(stream: DataFrame, table: str, checkpoint: str):
-    """Continuously append a streaming query's rows to an existing CSV table, by position.
+def append_stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Append a streaming query's rows to an existing CSV table, by position, until its input ends.
 
-    Columns are matched by position and cast to the table's types (an INT count is widened to
-    BIGINT). The file sink commits each micro-batch in its log and the checkpoint records the
-    source progress, so a restart from ``checkpoint`` resumes after the last appended rows; rows
-    are never overwritten. Returns the started query.
+    Columns are cast to the table's types (an INT count is widened to BIGINT). Each micro-batch fills
+    a folder of its own in the table, named after ``checkpoint`` and the batch, which a retry
+    replaces. Rows of the table, and of other streams into it, stay. A restart from the same
+    ``checkpoint`` goes on after the last appended rows.
     """
-    target = stream.sparkSession.table(table)
-    positional = stream.toDF(*target.columns)
-    casted = positional.select(*[positional[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
-    return (
-        casted.writeStream.format("csv")
-        .options(**CSV_OPTIONS)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .toTable(table)
-    )
+    spark = stream.sparkSession
+    target = spark.table(table)
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").filter("col_name = 'Location'").first()["data_type"]
+    name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        positional = batch.toDF(*target.columns)
+        cast = positional.select(*[positional[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
+        cast.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(f"{location}/stream-{name}", batch_id))
+
+    run_until_done(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
+    spark.catalog.refreshTable(table)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_snapshot(snapshot: DataFrame, table_dir: str) -> DataFrame:
-    """Write the rows of one snapshot into ``table_dir``, replacing any earlier write of that id.
+def write_snapshot(snapshot: DataFrame, snapshot_id: Column | int, table_dir: str) -> DataFrame:
+    """Write the rows of the snapshot ``snapshot_id`` into ``table_dir``, replacing any earlier write of that id.
 
     The table is partitioned by snapshot_id and written with dynamic partition overwrite: the
     job commit swaps in exactly the partitions present in ``snapshot`` and leaves the others
@@ -15,7 +15,6 @@ def write_snapshot(snapshot: DataFrame, table_dir: str) -> DataFrame:
     written snapshot read back from the table.
     """
     spark = snapshot.sparkSession
-    ids = snapshot.select("snapshot_id").distinct()
     (
         snapshot.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -25,5 +24,5 @@ def write_snapshot(snapshot: DataFrame, table_dir: str) -> DataFrame:
     table = spark.read.schema("word STRING, count BIGINT, taken_at TIMESTAMP, snapshot_id BIGINT").parquet(
         table_dir
     )
-    written = table.join(ids, "snapshot_id", "left_semi")
+    written = table.filter(F.col("snapshot_id") == snapshot_id)
     return written.select(F.col("snapshot_id").cast("long"), "word", "count", "taken_at")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Write ``column`` of ``df`` as text lines under ``path`` (one part file per task).
 
     Values are written as they are: tabs, vertical tabs, CR and non-ASCII text stay; each value
-    ends with a single LF.
+    ends with a single LF. A job that is run again replaces its own lines; pass ``mode`` to append.
     """
     df.select(df[column].alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 

@@ -1,6 +1,6 @@
-"""Structured Streaming: a stateful running counter and a runner for bounded or live streams."""
+"""Structured Streaming jobs over the line feed and the message log."""
 
-from linetally.streaming.counter import running_count_stream
-from linetally.streaming.runner import dedupe_stream, marker_exists, run_until_done, write_batch_outputs
+from linetally.streaming.counter import CarriedCounts
+from linetally.streaming.runner import dedupe_stream, marker_exists, new_rows, run_until_done, write_batch_outputs
 
-__all__ = ["dedupe_stream", "marker_exists", "run_until_done", "running_count_stream", "write_batch_outputs"]
+__all__ = ["CarriedCounts", "dedupe_stream", "marker_exists", "new_rows", "run_until_done", "write_batch_outputs"]

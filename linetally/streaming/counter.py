@@ -1,69 +1,39 @@
-"""A stateful running counter for streams: one output row per input token, counts never reset.
+"""Running counts that go on from micro-batch to micro-batch: one output row per input token.
 
-A streaming aggregation emits one row per key and batch, not one per token, so the per-token
-running count is a custom stateful operator (``applyInPandasWithState``). Calling Python once per
-word would cost one call per distinct word; instead words are hashed into a fixed number of
-shards, and a shard's state holds parallel arrays of its words and their counts so far. Within a
-micro-batch a shard's tokens are sorted by the order key and numbered per word with pandas, then
-offset by the stored counts.
-
-The shard count is fixed for the life of a checkpoint; size it to the vocabulary. Micro-batch
-size (``maxFilesPerTrigger``) bounds how many tokens one shard sees at once.
+Inside a batch the count is the skew-safe batch operator. Across batches a table of totals is carried,
+one version per batch id: a batch reads the version before its own and writes its own, so a retried
+batch starts from the same totals and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-STATE_SCHEMA = StructType(
-    [StructField("keys", ArrayType(StringType())), StructField("counts", ArrayType(LongType()))]
-)
 
+from linetally.operators import running_total
 
-def _counter(key: str, order: Sequence[str], out: str, columns: Sequence[str]):
-    order = list(order)
-    columns = list(columns)
 
-    def count_shard(_shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        seen: dict[str, int] = {}
-        if state.exists:
-            keys, counts = state.get
-            seen = dict(zip(keys, counts))
-        so_far = pdf[key].map(seen).fillna(0).astype("int64").to_numpy()
-        nth = pdf.groupby(key, sort=False).cumcount().to_numpy() + 1
-        pdf[out] = so_far + nth
-        seen.update(pdf.groupby(key, sort=False)[out].max().to_dict())
-        state.update((list(seen.keys()), [int(v) for v in seen.values()]))
-        yield pdf[columns]
+class CarriedCounts:
+    """Totals per key in ``folder``; ``start`` (key, before) holds totals from before the first batch."""
 
-    return count_shard
+    def __init__(self, folder: str, key: str, start: DataFrame | None = None):
+        self.folder, self.key, self.start = folder, key, start
 
+    def _before(self, df: DataFrame, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return self.start
+        return df.sparkSession.read.parquet(f"{self.folder}/batch={batch_id - 1}")
 
-def running_count_stream(
-    tokens: DataFrame, key: str, order: Sequence[str], shards: int = 64, out: str = "count"
-) -> DataFrame:
-    """Add ``out``: each token's count so far of ``key`` (``tokens`` may be streaming or not).
+    def count(self, tokens: DataFrame, batch_id: int, order: Sequence[str]) -> DataFrame:
+        """Adds ``count``, the count so far of each token's key; ``tokens`` carries ``chunk``."""
+        return running_total(tokens, [self.key], order, before=self._before(tokens, batch_id))
 
-    ``order`` columns must be sortable in pandas (numbers or strings) and unique within a key
-    per micro-batch; rows of later micro-batches count after those of earlier ones.
-    """
-    columns = [*tokens.columns, out]
-    out_schema = StructType([*tokens.schema.fields, StructField(out, LongType(), False)])
-    sharded = tokens.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)))
-    return sharded.groupBy("_shard").applyInPandasWithState(
-        _counter(key, order, out, columns),
-        out_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    def carry(self, counted: DataFrame, batch_id: int) -> None:
+        """Saves the totals after this batch, from its written rows."""
+        totals = counted.groupBy(self.key).agg(F.max("count").alias("before"))
+        before = self._before(counted, batch_id)
+        if before is not None:
+            totals = before.select(self.key, "before").union(totals).groupBy(self.key).agg(F.max("before").alias("before"))
+        totals.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")

@@ -1,9 +1,9 @@
 """The streaming word-count jobs. Each takes explicit folders, so a caller can restart a job from
 the same checkpoint and keep appending to the same outputs.
 
-Common shape: read arriving feed files with a declared schema, drop redeliveries (bounded by a
-watermark on arrival time), tokenize, count with the sharded stateful counter, and write every
-micro-batch idempotently into per-batch folders (rows as Parquet, text lines, message records).
+Common shape: read arriving feed files with a declared schema and handle each micro-batch as a batch:
+keep the lines that no earlier batch had, tokenize, count on from the totals so far, and write the
+results idempotently into per-batch folders (rows as Parquet, text lines, message records).
 """
 
 from __future__ import annotations
@@ -24,23 +24,26 @@ from linetally.functions import (
     whitespace_tokens,
     word_key,
 )
-from linetally.operators import dense_sequence, explode_tokens
+from linetally.operators import explode_tokens, running_total
 from linetally.operators.cutoff import at_or_before
 from linetally.plans.messages import decode_records, quarantined_messages
 from linetally.sinks.messages import message_records, publish_messages
 from linetally.sinks.snapshots import write_snapshot
 from linetally.sources import line_stream, message_stream
-from linetally.streaming.counter import running_count_stream
+from linetally.session import default_chunks
+from linetally.streaming.counter import CarriedCounts
 from linetally.streaming.runner import (
     batch_folder,
     dedupe_stream,
     marker_exists,
+    new_rows,
     run_until_done,
     write_batch_outputs,
 )
 
 TOKENIZERS = {"whitespace": whitespace_tokens, "space": space_tokens}
-STREAM_ORDER = ["_t", "line_id", "pos"]
+LINE_ORDER = ["arrived_at", "line_id"]
+STREAM_ORDER = [*LINE_ORDER, "pos"]
 
 
 @dataclass
@@ -118,25 +121,19 @@ def _message_writer(folder: str, topic: str | Column, bootstrap_servers: str | N
     return write
 
 
-def feed_line_stream(
-    spark: SparkSession, source: tuple[str, str], delay: str = "1 hour", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Distinct lines of a streamed feed; ``source`` is (folder, file glob)."""
-    stream = line_stream(spark, source[0], source[1], max_files_per_trigger)
-    return dedupe_stream(stream, ["line_id"], "arrived_at", delay)
+def feed_line_stream(spark: SparkSession, source: tuple[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct lines of a streamed feed, as a stream; ``source`` is (folder, file glob)."""
+    return dedupe_stream(line_stream(spark, source[0], source[1], max_files_per_trigger), ["line_id"])
 
 
-def feed_token_stream(
-    spark: SparkSession,
-    source: tuple[str, str],
-    tokenizer: str,
-    delay: str = "1 hour",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Tokens of the distinct lines of a streamed feed with the order column ``_t`` (arrival µs)."""
-    lines = feed_line_stream(spark, source, delay, max_files_per_trigger)
-    tokens = explode_tokens(lines, TOKENIZERS[tokenizer]("line"), ["line_id", "channel", "arrived_at"])
-    return tokens.withColumn("_t", F.unix_micros("arrived_at"))
+def _new_lines(batch: DataFrame, batch_id: int, paths: JobPaths) -> DataFrame:
+    return new_rows(batch, batch_id, ["line_id"], LINE_ORDER, default_chunks(batch.sparkSession), paths.sub("lines"))
+
+
+def _new_tokens(batch: DataFrame, batch_id: int, paths: JobPaths, tokenizer: str, ignore_case: bool) -> DataFrame:
+    """Tokens of the batch's new lines with ``chunk`` and ``word_key``, the word as it is counted."""
+    tokens = explode_tokens(_new_lines(batch, batch_id, paths), TOKENIZERS[tokenizer]("line"), ["line_id", "arrived_at", "chunk"])
+    return tokens.withColumn("word_key", word_key("word") if ignore_case else F.col("word"))
 
 
 # --- running word counts -------------------------------------------------------------------------
@@ -153,9 +150,7 @@ def word_count_stream(
     form: str = "csv",
     publish_topic: str | None = None,
     bootstrap_servers: str | None = None,
-    shards: int = 64,
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
 ) -> DataFrame:
     """Running count of every token, written per micro-batch; returns the written rows.
 
@@ -163,26 +158,22 @@ def word_count_stream(
     and 'equals' gives 'Word=n' (column out). 'csv' values are published as messages to
     ``publish_topic``; the other forms are appended to a text folder.
     """
-    tokens = feed_token_stream(spark, source, tokenizer, max_files_per_trigger=max_files_per_trigger)
-    key = "word"
-    if ignore_case:
-        tokens = tokens.withColumn("word_key", word_key("word"))
-        key = "word_key"
-    # Only what the counter needs crosses into Python.
-    tokens = tokens.select(*STREAM_ORDER, "word", *(["word_key"] if ignore_case else []))
-    counted = running_count_stream(tokens, key, STREAM_ORDER, shards)
+    counts = CarriedCounts(paths.sub("totals-so-far"), "word_key")
     text_col = "value" if form == "csv" else "out"
     fmt = {"csv": format_word_csv, "paren": format_word_paren, "equals": format_word_equals}[form]
-    shaped = counted.withColumn(text_col, fmt("word", "count"))
-    columns = ["line_id", "pos", "word", "count", text_col]
+    columns = ["line_id", "pos", "word", "count", text_col, "word_key"]
     if form == "csv":
         derived = [_message_writer(paths.messages, publish_topic or "counts", bootstrap_servers)]
     else:
         derived = [_text_writer(paths.text, text_col)]
-    writer = shaped.writeStream.foreachBatch(write_batch_outputs(paths.rows, columns, derived)).option(
-        "checkpointLocation", paths.checkpoint
-    )
-    run_until_done(writer, timeout)
+    save = write_batch_outputs(paths.rows, columns, [*derived, counts.carry])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tokens = _new_tokens(batch, batch_id, paths, tokenizer, ignore_case)
+        save(counts.count(tokens, batch_id, STREAM_ORDER).withColumn(text_col, fmt("word", "count")), batch_id)
+
+    lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return read_rows(spark, paths.rows, f"{COUNT_ROWS}, {text_col} STRING")
 
 
@@ -194,44 +185,39 @@ def stop_word_count_stream(
     source: tuple[str, str],
     paths: JobPaths,
     stop_word: str = "exit",
-    shards: int = 64,
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
 ) -> DataFrame:
     """Case-insensitive running count that ends at the first token equal to ``stop_word``.
 
     Each micro-batch writes its tokens up to the first stop token (or all of them), then a
-    durable marker holding the stop token. Once the marker exists later micro-batches are read
-    and discarded (the stateful operator must still consume them), and the caller stops the
-    query. Returns the written rows: line_id, pos, word, bucket, count, out.
+    durable marker holding the stop token. Once the marker exists, later micro-batches write nothing
+    and the caller stops the query. Returns the written rows: line_id, pos, word, bucket, count, out.
     """
-    tokens = feed_token_stream(spark, source, "whitespace", max_files_per_trigger=max_files_per_trigger)
-    keyed = tokens.select(*STREAM_ORDER, "word", word_key("word").alias("word_key"))
-    counted = running_count_stream(keyed, "word_key", STREAM_ORDER, shards)
-    shaped = (
-        counted.withColumn("bucket", hash_bucket(java_string_hash("word_key")))
-        .withColumn("out", format_word_equals("word", "count"))
-        .withColumn("arrived_at", F.timestamp_micros("_t"))
-    )
+    counts = CarriedCounts(paths.sub("totals-so-far"), "word_key")
     columns = ["line_id", "pos", "word", "bucket", "count", "out", "arrived_at"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if marker_exists(spark, paths.marker):
-            batch.write.format("noop").mode("overwrite").save()
             return
+        tokens = _new_tokens(batch, batch_id, paths, "whitespace", ignore_case=True)
+        counted = counts.count(tokens, batch_id, STREAM_ORDER).withColumn("out", format_word_equals("word", "count"))
         staged = batch_folder(paths.sub("staged"), batch_id)
-        batch.select(*columns, "_t").write.mode("overwrite").parquet(staged)
+        counted.write.mode("overwrite").parquet(staged)
         rows = spark.read.parquet(staged)
+        counts.carry(rows, batch_id)
+        # The hash is computed once for each distinct word.
+        buckets = rows.select("word_key").distinct().withColumn("bucket", hash_bucket(java_string_hash("word_key")))
         stop = (
             rows.filter(equals_ignore_case("word", stop_word))
-            .agg(F.min(F.struct(*[F.col(c) for c in STREAM_ORDER], F.col("word"))).alias("s"))
+            .agg(F.min(F.struct(F.unix_micros("arrived_at").alias("at"), "line_id", "pos", "word")).alias("s"))
             .collect()[0]["s"]
         )
         kept = rows
         if stop is not None:
-            bound = F.struct(*[F.lit(stop[c]).alias(c) for c in STREAM_ORDER])
+            first = {"arrived_at": F.timestamp_micros(F.lit(stop["at"])), "line_id": F.lit(stop["line_id"]), "pos": F.lit(stop["pos"])}
+            bound = F.struct(*[first[c].alias(c) for c in STREAM_ORDER])
             kept = rows.filter(at_or_before(STREAM_ORDER, bound))
-        _rows_writer(paths.rows, columns)(kept, batch_id)
+        _rows_writer(paths.rows, columns)(kept.join(buckets, "word_key"), batch_id)
         _text_writer(paths.text, "out")(spark.read.parquet(batch_folder(paths.rows, batch_id)), batch_id)
         if stop is not None:
             marker = spark.createDataFrame(
@@ -240,8 +226,9 @@ def stop_word_count_stream(
             )
             marker.coalesce(1).write.mode("overwrite").parquet(paths.marker)
 
-    writer = shaped.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    run_until_done(writer, timeout, stop_when=lambda: marker_exists(spark, paths.marker))
+    lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    run_until_done(writer, stop_when=lambda: marker_exists(spark, paths.marker))
     return read_rows(
         spark,
         paths.rows,
@@ -264,33 +251,26 @@ def resumed_count_stream(
     source: tuple[str, str],
     paths: JobPaths,
     saved_counts: DataFrame,
-    shards: int = 64,
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
 ) -> DataFrame:
     """Case-insensitive running count that continues from the latest saved snapshot.
 
-    The stream's own counts start at 0; each token's count adds its word's saved count through a
-    stream-static left join on the lower-cased word. Returns rows (line_id, pos, word, count, out).
+    The saved counts are the totals that the first micro-batch goes on from. Returns rows (line_id, pos, word, count, out).
     """
     latest_id = saved_counts.select(F.max("snapshot_id")).scalar()
     saved = saved_counts.filter(F.col("snapshot_id") == latest_id).select(
-        F.col("word").alias("word_key"), F.col("count").alias("_saved")
-    )
-    tokens = feed_token_stream(spark, source, "whitespace", max_files_per_trigger=max_files_per_trigger)
-    keyed = tokens.select(*STREAM_ORDER, "word", word_key("word").alias("word_key"))
-    counted = running_count_stream(keyed, "word_key", STREAM_ORDER, shards, out="_run")
-    resumed = (
-        counted.join(saved, "word_key", "left")
-        .withColumn("count", F.col("_run") + F.coalesce(F.col("_saved"), F.lit(0)))
-        .withColumn("arrived_at", F.timestamp_micros("_t"))
+        F.col("word").alias("word_key"), F.col("count").alias("before")
     )
-    shaped = resumed.withColumn("out", format_word_equals("word", "count"))
+    counts = CarriedCounts(paths.sub("totals-so-far"), "word_key", saved)
     columns = ["line_id", "pos", "word", "count", "out", "word_key", "arrived_at"]
-    writer = shaped.writeStream.foreachBatch(
-        write_batch_outputs(paths.rows, columns, [_text_writer(paths.text, "out")])
-    ).option("checkpointLocation", paths.checkpoint)
-    run_until_done(writer, timeout)
+    save = write_batch_outputs(paths.rows, columns, [_text_writer(paths.text, "out"), counts.carry])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tokens = _new_tokens(batch, batch_id, paths, "whitespace", ignore_case=True)
+        save(counts.count(tokens, batch_id, STREAM_ORDER).withColumn("out", format_word_equals("word", "count")), batch_id)
+
+    lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return read_rows(
         spark,
         paths.rows,
@@ -312,7 +292,7 @@ def save_resumed_snapshot(saved_counts: DataFrame, rows: DataFrame, table_dir: s
         F.coalesce("_final", "_saved").cast("long").alias("count"),
         taken.alias("taken_at"),
     )
-    return write_snapshot(merged, table_dir)
+    return write_snapshot(merged, latest_id + 1, table_dir)
 
 
 # --- message log ---------------------------------------------------------------------------------
@@ -326,42 +306,32 @@ def message_count_stream(
     paths: JobPaths,
     publish_topic: str = "counts",
     bootstrap_servers: str | None = None,
-    delay: str = "1 hour",
-    shards: int = 64,
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
 ) -> DataFrame:
     """Running 'word,n' counts over decodable message-log lines; undecodable records are quarantined.
 
-    Two queries share the source: one writes null and non-UTF-8 records (with their raw bytes and
-    coordinates) to a quarantine folder, the other counts whitespace tokens of the decoded lines
-    in log order (ts, topic, partition, offset, pos) and publishes each 'word,n'. Repeated reads
-    of an offset are dropped, bounded by a watermark on ``ts``.
+    Null and non-UTF-8 records go to a quarantine folder with their raw bytes and coordinates.
+    Whitespace tokens of the decoded lines are counted in log order (ts, topic, partition, offset,
+    pos), and each 'word,n' is published. Repeated reads of an offset are dropped.
     """
     key = ["topic", "partition", "offset"]
-
-    def decoded_stream() -> DataFrame:
-        records = message_stream(spark, source[0], source[1], max_files_per_trigger)
-        return decode_records(dedupe_stream(records, key, "ts", delay))
-
-    bad = quarantined_messages(decoded_stream())
-    run_until_done(
-        bad.writeStream.format("parquet")
-        .option("path", paths.sub("quarantine"))
-        .option("checkpointLocation", paths.sub("quarantine-checkpoint")),
-        timeout,
-    )
-    ok = decoded_stream().filter(F.col("status") == "ok")
-    tokens = explode_tokens(ok, whitespace_tokens("line"), ["topic", "partition", "offset", "ts"])
-    tokens = tokens.withColumn("_t", F.unix_micros("ts"))
-    counted = running_count_stream(tokens, "word", ["_t", "topic", "partition", "offset", "pos"], shards)
-    shaped = counted.withColumn("value", format_word_csv("word", "count"))
-    columns = ["topic", "partition", "offset", "pos", "word", "count", "value"]
-    writer = write_batch_outputs(paths.rows, columns, [_message_writer(paths.messages, publish_topic, bootstrap_servers)])
-    run_until_done(
-        shaped.writeStream.foreachBatch(writer).option("checkpointLocation", paths.checkpoint),
-        timeout,
+    counts = CarriedCounts(paths.sub("totals-so-far"), "word")
+    columns = [*key, "pos", "word", "count", "value"]
+    save = write_batch_outputs(
+        paths.rows, columns, [_message_writer(paths.messages, publish_topic, bootstrap_servers), counts.carry]
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = new_rows(batch, batch_id, key, ["ts", *key], default_chunks(spark), paths.sub("records"))
+        decoded = decode_records(rows)
+        quarantined_messages(decoded).write.mode("overwrite").parquet(batch_folder(paths.sub("quarantine"), batch_id))
+        ok = decoded.filter(F.col("status") == "ok")
+        tokens = explode_tokens(ok, whitespace_tokens("line"), [*key, "ts", "chunk"])
+        counted = counts.count(tokens, batch_id, ["ts", *key, "pos"])
+        save(counted.withColumn("value", format_word_csv("word", "count")), batch_id)
+
+    records = message_stream(spark, source[0], source[1], max_files_per_trigger)
+    run_until_done(records.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return read_rows(spark, paths.rows, MESSAGE_ROWS)
 
 
@@ -374,25 +344,18 @@ def sequenced_line_stream(
     spark: SparkSession,
     source: tuple[str, str],
     paths: JobPaths,
-    chunks: int = 8,
-    delay: str = "1 hour",
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
 ) -> DataFrame:
     """Distinct lines of the stream with ``seq``, their 1-based position in arrival order.
 
-    Each micro-batch numbers its lines with the distributed dense sequence and adds the number of
-    lines written by earlier batches, kept as a one-row-per-batch progress table.
+    Each micro-batch numbers its new lines range by range and adds the number of lines written by earlier batches, kept as a one-row-per-batch progress table.
     """
-    lines = feed_line_stream(spark, source, delay, max_files_per_trigger)
     progress = paths.sub("progress")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = read_rows(spark, progress, "batch_id BIGINT, lines BIGINT").filter(F.col("batch_id") < batch_id)
         offset = earlier.select(F.coalesce(F.sum("lines"), F.lit(0))).collect()[0][0]
-        numbered = dense_sequence(
-            batch, ["arrived_at", "line_id"], chunks, batch_folder(paths.sub("ranges"), batch_id)
-        ).withColumn("seq", F.col("seq") + F.lit(offset))
+        numbered = running_total(_new_lines(batch, batch_id, paths), [], LINE_ORDER, out="seq").withColumn("seq", F.col("seq") + F.lit(offset))
         out = batch_folder(paths.rows, batch_id)
         numbered.select("line_id", "channel", "sent_at", "arrived_at", "line", "seq").write.mode("overwrite").parquet(
             out
@@ -402,9 +365,8 @@ def sequenced_line_stream(
             batch_folder(progress, batch_id)
         )
 
-    run_until_done(
-        lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint), timeout
-    )
+    lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return read_rows(spark, paths.rows, LINE_ROWS)
 
 
@@ -413,6 +375,13 @@ def sequenced_line_stream(
 WINDOW_ROWS = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
 
 
+def window_counts(lines: DataFrame, width: str) -> DataFrame:
+    """Space tokens of ``lines`` per (tumbling window of arrived_at, exact word), aligned to the epoch."""
+    tokens = explode_tokens(lines, space_tokens("line"), ["arrived_at"])
+    counts = tokens.groupBy(F.window("arrived_at", width), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
+
+
 def tumbling_count_stream(
     spark: SparkSession,
     source: tuple[str, str],
@@ -420,26 +389,42 @@ def tumbling_count_stream(
     width: str = "5 seconds",
     delay: str = "1 minute",
     max_files_per_trigger: int | None = None,
-    timeout: float = 1800.0,
-) -> tuple[DataFrame, object]:
-    """Count each exact space token per tumbling window of arrival time, in append mode.
+) -> DataFrame:
+    """Count each exact space token per tumbling window of arrival time; each window is written once.
 
-    A window is written once the watermark (newest arrival minus ``delay``) passes its end, so
-    it can no longer change. Returns the written windows and the final watermark; windows ending
-    after it were still open when the input ran out (see :func:`close_open_windows`).
+    A window is written by the first micro-batch after which the newest arrival is more than
+    ``delay`` past it. A line that comes after its window was written goes to the ``late`` folder.
+    Windows still open when a bounded input has run out are closed in the returned rows.
     """
-    tokens = feed_token_stream(spark, source, "space", delay, max_files_per_trigger)
-    counts = tokens.groupBy(F.window("arrived_at", width), "word").agg(F.count(F.lit(1)).alias("count"))
-    shaped = counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count"
-    )
-    query = run_until_done(
-        shaped.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.rows)
-        .option("checkpointLocation", paths.checkpoint),
-        timeout,
-    )
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    return read_rows(spark, paths.rows, WINDOW_ROWS, per_batch=False), watermark
+    progress, lines_folder = paths.sub("progress"), paths.sub("lines")
+
+    def closed_by(batch_id: int) -> tuple[int, int]:
+        """Newest arrival, and the time up to which windows are closed, in microseconds."""
+        found = spark.read.parquet(batch_folder(progress, batch_id)).first() if batch_id >= 0 else None
+        return (found["newest"], found["closed"]) if found else (-(2**62), -(2**62))
+
+    def between(lines: DataFrame, low: int, high: int | None = None) -> DataFrame:
+        at = F.unix_micros("arrived_at")
+        return lines.filter(at >= low) if high is None else lines.filter((at >= low) & (at < high))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = _new_lines(batch, batch_id, paths)
+        newest, closed = closed_by(batch_id - 1)
+        newest = max(newest, lines.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or newest)
+        between(lines, -(2**63), closed).write.mode("overwrite").parquet(batch_folder(paths.sub("late"), batch_id))
+        now = closed
+        if newest > -(2**62):
+            moment = spark.range(1).select((F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {delay}")).alias("at"))
+            now = max(closed, moment.select(F.unix_micros(F.window("at", width)["start"])).first()[0])
+        ready = between(spark.read.parquet(lines_folder).filter(F.col("batch") <= batch_id), closed, now)
+        window_counts(ready, width).write.mode("overwrite").parquet(batch_folder(paths.rows, batch_id))
+        state = spark.createDataFrame([(batch_id, newest, now)], "batch_id BIGINT, newest BIGINT, closed BIGINT")
+        state.write.mode("overwrite").parquet(batch_folder(progress, batch_id))
+
+    stream = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    run_until_done(stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
+    written = read_rows(spark, paths.rows, WINDOW_ROWS)
+    last = read_rows(spark, progress, "batch_id BIGINT, newest BIGINT, closed BIGINT").agg(F.max("closed")).first()[0]
+    if last is None:
+        return written
+    return written.unionByName(window_counts(between(spark.read.parquet(lines_folder), last), width))

@@ -10,16 +10,37 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linetally.operators import order_ranges
 
-def dedupe_stream(stream: DataFrame, keys: Sequence[str], event_time: str, delay: str) -> DataFrame:
-    """Drop repeated deliveries of a record (identical rows sharing ``keys``) from a stream.
 
-    Copies carry the same ``event_time``, so it is part of the key and the watermark on it lets
-    Spark expire the dedupe state ``delay`` after the newest event seen; state stays bounded.
+def dedupe_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeated deliveries of a record from a stream that stays a stream, as SQL views need.
+
+    No row is ever too late to count, so the state grows with the number of keys. Jobs that handle
+    micro-batches themselves use :func:`new_rows`, which keeps no such state.
+    """
+    return stream.dropDuplicates(list(keys))
+
+
+def new_rows(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str], chunks: int, folder: str) -> DataFrame:
+    """The micro-batch's rows that no earlier batch had, each once, written to this batch's folder.
+
+    Copies of a record are equal in every column, its time (the first of ``order``) included, so only
+    earlier rows of the batch's own time span are looked at. The rows carry ``chunk``, the range of
+    ``order`` they lie in, for skew-safe running totals. A retried batch replaces its folder.
     """
-    return stream.withWatermark(event_time, delay).dropDuplicates([*keys, event_time])
+    time = order[0]
+    rows = batch.distinct()
+    if batch_id > 0:
+        span = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+        if span[0] is not None:
+            low, high = (F.timestamp_micros(F.lit(x)) for x in span)
+            earlier = batch.sparkSession.read.parquet(folder).filter((F.col("batch") < batch_id) & F.col(time).between(low, high))
+            rows = rows.join(earlier.select(*keys), list(keys), "left_anti").select(*batch.columns)
+    return order_ranges(rows, order, chunks, f"{folder}/batch={batch_id}")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -51,7 +72,7 @@ def write_batch_outputs(
 
 def run_until_done(
     writer: DataStreamWriter,
-    timeout: float = 1800.0,
+    timeout: float | None = None,
     available_now: bool = True,
     stop_when: Callable[[], bool] | None = None,
     poll_seconds: float = 0.5,
@@ -59,19 +80,19 @@ def run_until_done(
     """Start ``writer`` and wait for it.
 
     With ``available_now`` the query processes everything present at start and ends by itself;
-    otherwise it runs until ``stop_when()`` turns true (checked every ``poll_seconds``) or the
-    timeout passes, and is then stopped. Failures of the query are raised here.
+    otherwise it runs until ``stop_when()`` turns true (checked every ``poll_seconds``). There is no
+    time limit unless ``timeout`` (seconds) sets one; the query is then stopped. Failures of the query are raised here.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    deadline = time.monotonic() + timeout
+    deadline = None if timeout is None else time.monotonic() + timeout
     try:
         while query.isActive:
             if stop_when is not None and stop_when():
                 query.stop()
                 break
-            if time.monotonic() > deadline:
+            if deadline is not None and time.monotonic() > deadline:
                 query.stop()
                 raise TimeoutError(f"streaming query {query.id} did not finish in {timeout} s")
             query.awaitTermination(poll_seconds)
