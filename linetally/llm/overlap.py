@@ -54,23 +54,27 @@ class _Sizes:
             upper.append(max(upper[-1] + 1, math.floor((upper[-1] + 1) / self.share)))
         self.upper = np.array(upper)
         bound = np.array([2 * top * (1 - self.share) // (1 + self.share) for top in upper], np.int64)
-        spare = 4 + bound // 4
+        # The looser the links, the fewer n-grams a part holds, and the more parts are thin by chance.
+        spare = 4 + (bound * (3 - 3 * self.share)).astype(np.int64)
         return np.searchsorted(self.upper, sizes), bound + 1 + spare, spare
 
 
-def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
-    """(point, row of the set): any two linked sets have a point in common.
+def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(point, guest, row of the set): any two linked sets have a point in common that one is at home at.
 
-    A set meets others of its own size class and the next by the parts of its n-grams. Parts of fewer
-    than two n-grams say little and are left out. Sets with more of those than there are parts to
-    spare, and small sets, meet by their lowest n-grams instead: two linked sets share one of them.
+    A set is at home in its own size class and a guest in the next. Two guests need not meet, since
+    they do so at home. Sets meet by the parts of their n-grams. Parts of fewer than two n-grams say
+    little and are left out. Sets with more of those than there are parts to spare, and small sets,
+    meet by their lowest n-grams as well: two linked sets share one of them.
     """
     own, parts_of, spare_of = classes.of(sizes)
     last_small = int(np.searchsorted(classes.upper, _SMALL))
     grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    thin = np.zeros(len(sets), bool)
-    out_names, out_rows = [], []
-    for kind in (own, own + 1):
+    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    lowest = place < (sizes + 1 + -sizes * classes.share.numerator // classes.share.denominator)[rows]
+    low = lowest & (own <= last_small)[rows]
+    out = [(mixed(grams[low] * MULTIPLIERS[5]), np.zeros(int(low.sum()), bool), rows[low])]
+    for guest, kind in enumerate((own, own + 1)):
         big = kind[rows] > last_small
         if not big.any():
             continue
@@ -79,18 +83,14 @@ def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes)
         new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
         strong = np.diff(np.append(new, len(gram))) > 1
         row = row[new]
-        place = kind[row].astype(np.uint64) * MULTIPLIERS[1] + part[new]
-        out_names.append(mixed(np.add.reduceat(gram, new) * MULTIPLIERS[2] + place)[strong])
-        out_rows.append(row[strong])
+        spot = kind[row].astype(np.uint64) * MULTIPLIERS[1] + part[new]
+        names = mixed(np.add.reduceat(gram, new) * MULTIPLIERS[2] + spot)[strong]
+        out.append((names, np.full(len(names), bool(guest)), row[strong]))
         weak = parts_of[kind] - np.bincount(row[strong], minlength=len(sets))
-        thin |= (weak > spare_of[kind]) & (kind > last_small)
-    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    lowest = sizes + 1 + -sizes * classes.share.numerator // classes.share.denominator
-    for chosen, factor in ((own <= last_small, MULTIPLIERS[5]), (thin, MULTIPLIERS[6])):
-        low = (place < lowest[rows]) & chosen[rows]
-        out_names.append(mixed(grams[low] * factor))
-        out_rows.append(rows[low])
-    return np.concatenate(out_names), np.concatenate(out_rows)
+        low = lowest & ((weak > spare_of[kind]) & (kind > last_small))[rows]
+        names = mixed(grams[low] * MULTIPLIERS[6] + kind[rows[low]].astype(np.uint64))
+        out.append((names, np.full(len(names), bool(guest)), rows[low]))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -123,24 +123,28 @@ def _points(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> I
         rows = sorted(first.values())
         for begin in range(0, len(rows), 500):
             some = rows[begin : begin + 500]
-            names, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs[np.array(some)[owner]])], names=["point", "doc"])
+            names, guest, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(guest), pa.array(docs[np.array(some)[owner]])], names=["point", "guest", "doc"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties each document of a point to the first one there; rows come sorted by point and document."""
+    """Ties each document of a point to the first one there, if that one is at home.
+
+    Rows come sorted by point, with those at home first.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        point, doc = (batch.column(i).to_numpy() for i in range(2))
+        point, guest, doc = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
         if last is not None:
-            point, doc = np.concatenate(([last[0]], point)), np.concatenate(([last[1]], doc))
+            point, guest, doc = (np.concatenate(([x], y)) for x, y in zip(last, (point, guest, doc)))
         new = np.concatenate(([True], point[1:] != point[:-1]))
         heads = np.flatnonzero(new)
-        head = doc[heads[np.cumsum(new) - 1]]
-        last = point[heads[-1]], doc[heads[-1]]
-        pairs = np.unique(np.stack((doc, head), 1)[doc != head], axis=0)
+        head = heads[np.cumsum(new) - 1]
+        last = point[heads[-1]], guest[heads[-1]], doc[heads[-1]]
+        tied = (doc != doc[head]) & ~guest[head]
+        pairs = np.unique(np.stack((doc, doc[head]), 1)[tied], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
@@ -241,9 +245,9 @@ def overlap_groups(
     sets = spark.read.parquet(f"{folder}/sets")
     firsts = sets.where("size > 0").groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("size").alias("size"))
 
-    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, doc long")
+    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, guest boolean, doc long")
     near = components(
-        points.repartition("point").sortWithinPartitions("point", "doc").mapInArrow(_agreeing, "a long, b long")
+        points.repartition("point").sortWithinPartitions("point", "guest", "doc").mapInArrow(_agreeing, "a long, b long")
     )
     members = near.join(firsts.select(F.col("first").alias("node"), "size"), "node")
     blocks = members.groupBy("component").agg(
