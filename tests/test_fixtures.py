@@ -133,7 +133,7 @@ def test_stream_resume_continues_counts(spark):
 def test_stream_equals_batch(spark, sf001, tokenizer):
     paths = JobPaths(f"{work_root(spark)}/eq-{uuid.uuid4().hex[:8]}")
     streamed = stream_jobs.word_count_stream(
-        spark, table_stream_location(spark, sf001, "line_feed"), paths, tokenizer=tokenizer, form="paren", shards=7
+        spark, table_stream_location(spark, sf001, "line_feed"), paths, tokenizer=tokenizer, form="paren"
     )
     batch = running.case_sensitive_running_counts(spark, sf001, tokenizer, chunks=3)
     key = ["line_id", "pos", "word", "count"]
