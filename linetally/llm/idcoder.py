@@ -7,8 +7,8 @@ block. The first two get the weight that predictions as sure as they are have ea
 
 The blocks of a chunk are worked on side by side: one numpy operation moves all of them by one id.
 
-Layout, little-endian: magic ``IDS1``, number of ids and of blocks (uint32), for each block its
-number of 16-bit words and the CRC-32 of its ids (uint32), then the words of all blocks.
+Layout, little-endian: magic ``IDS2``, number of ids and of blocks (uint32), for each block its
+number of 32-bit words and the CRC-32 of its ids (uint32), then the words of all blocks.
 """
 
 from __future__ import annotations
@@ -18,92 +18,101 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-MAGIC = b"IDS1"
+MAGIC = b"IDS2"
 _U = np.uint64
 _TOTAL = 1 << 24
-_SLOTS = 1 << 11
-#: Ids fall into groups that double in size; each id keeps a floor of two units.
-_GROUP = np.frexp(np.arange(65536) + 1)[1] - 1
-_FLOOR = 2 * ((1 << np.arange(18)) - 1)
-#: Where the bounds between groups move when an id of a group is seen, of 1 << 15.
-_TOWARDS = np.where(np.arange(18) > np.arange(17)[:, None], 1 << 15, 0).astype(np.int32)
+_SLOTS = 1 << 10
+#: Magnitudes are counted on this scale, after every ``_PACE`` ids.
+_SCALE = 1 << 21
+_PACE = 16
+#: An id's magnitude is its number of binary digits; the first id and the number of ids of each.
+_DIGITS = np.frexp(np.arange(65536))[1].astype(np.int64)
+_FIRST = np.concatenate(([0], 1 << np.arange(17)))
+_SPREAD = np.maximum(np.arange(17) - 1, 0)
 
 
 class _Model:
-    """The adaptive predictions of many blocks, one row each; tables are flat, with a stretch per row."""
+    """The adaptive predictions of many blocks, side by side."""
 
     def __init__(self, count: int):
-        rows = np.arange(count)
-        self.at_slot, self.at_level, self.at_bound = rows * _SLOTS, rows * 4, rows * 18
-        self.guess = [np.full(count * _SLOTS, -1) for _ in range(2)]
-        self.sure = [np.zeros(count * _SLOTS, np.int64) for _ in range(2)]
-        self.trust = [np.full(count * 4, 1 << 11) for _ in range(2)]  # of 1 << 16, by how sure a guess is
-        self.bounds = np.tile(np.arange(18, dtype=np.int32) * 1927, (count, 1))
-        self.bounds[:, 17] = 1 << 15
-        self.last = [np.zeros(count, np.int64)] * 2
+        self.count = count
+        self.row = np.arange(count)
+        self.both = np.arange(2 * count).reshape(2, count)
+        #: For each context (id + 1) * 4 + how sure, or 0.
+        self.memory = np.zeros(2 * count * _SLOTS, np.int32)
+        #: By how sure a guess is, of 1 << 16; a missing guess never earns any.
+        self.trust = np.repeat([0, 1 << 11, 1 << 13, 1 << 14], 2 * count)
+        self.context = np.zeros((2, count), np.int64)
+        self.last = np.zeros(count, np.int64)
+        self.seen = np.ones((17, count), np.int64)
+        self._set_bounds()
+
+    def _set_bounds(self) -> None:
+        """Where each magnitude begins on the scale; every id keeps at least one unit."""
+        below = np.cumsum(self.seen, 0)
+        self.bounds = np.zeros((18, self.count), np.int64)
+        self.bounds[1:] = below * (_SCALE - 65536) // below[-1] + _FIRST[1:, None]
 
     def look(self) -> None:
-        one, two = self.last
-        self.slots = [((one * 0x9E3B >> 4) & (_SLOTS - 1)) + self.at_slot, ((one * 0x9E3B + two * 0x5F35 >> 5) & (_SLOTS - 1)) + self.at_slot]
-        self.guesses = [table.take(slot) for table, slot in zip(self.guess, self.slots)]
-        self.levels = [table.take(slot) for table, slot in zip(self.sure, self.slots)]
-        trusts = [table.take(self.at_level + level) for table, level in zip(self.trust, self.levels)]
-        one, two = (trust * (guess >= 0) for trust, guess in zip(trusts, self.guesses))
-        room = _TOTAL - int(_FLOOR[17]) - (1 << 12)
-        self.second = room * two >> 16
-        self.first = (room - self.second) * one >> 16
-        self.base = self.second + self.first
-        self.free = _TOTAL - int(_FLOOR[17]) - self.base
-        self.trusts = trusts
-
-    def _span(self, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        flat, at = self.bounds.reshape(-1), self.at_bound + group
-        low = (self.free * flat.take(at) >> 15) + _FLOOR.take(group)
-        return low, (self.free * flat.take(at + 1) >> 15) + _FLOOR.take(group + 1) - low
+        """Weighs the two guesses; what they leave free goes to the magnitudes."""
+        self.slots = (self.context * 0x9E3779B1 >> 15 & (_SLOTS - 1)) + self.both * _SLOTS
+        found = self.memory.take(self.slots)
+        self.sure = found & 3
+        self.guesses = (found >> 2) - 1
+        self.cells = self.sure * (2 * self.count) + self.both
+        self.trusts = self.trust.take(self.cells)
+        room = _TOTAL - _SCALE
+        self.second = room * self.trusts[1] >> 16
+        self.base = self.second + ((room - self.second) * self.trusts[0] >> 16)
+        self.free = _TOTAL - self.base
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the total."""
-        group = _GROUP.take(ids)
-        low, size = self._span(group)
-        place = ids + 1 - (1 << group)
-        start = size * place >> group
-        size = (size * (place + 1) >> group) - start
-        start += self.base + low
-        known = (ids == self.guesses[0]) & (self.first > 0)
-        np.copyto(start, self.second, where=known)
-        np.copyto(size, self.first, where=known)
-        known = (ids == self.guesses[1]) & (self.second > 0)
-        np.copyto(start, 0, where=known)
-        np.copyto(size, self.second, where=known)
+        digits = _DIGITS.take(ids)
+        at = digits * self.count + self.row
+        low = self.bounds.take(at)
+        width, place, spread = self.bounds.take(at + self.count) - low, ids - _FIRST.take(digits), _SPREAD.take(digits)
+        start = self.free * (low + (width * place >> spread)) >> 21
+        size = (self.free * (low + (width * (place + 1) >> spread)) >> 21) - start
+        start += self.base
+        self.hits = self.guesses == ids
+        one, two = self.hits & (self.trusts > 0)
+        np.copyto(start, self.second, where=one)
+        np.copyto(size, self.base - self.second, where=one)
+        np.copyto(start, 0, where=two)
+        np.copyto(size, self.second, where=two)
         return start, size
 
     def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose part holds the value."""
-        rest = value - self.base
-        bounds = (self.free[:, None] * self.bounds[:, :17] >> 15) + _FLOOR[:17]
-        group = np.maximum((bounds <= rest[:, None]).sum(1) - 1, 0)
-        start, size = self._span(group)
-        place = np.clip((((rest - start + 1) << group) - 1) // size, 0, (1 << group) - 1)
-        ids = place + (1 << group) - 1
+        """The id whose part holds the value; the quotients are small enough to be exact as floats."""
+        rest = np.maximum(value - self.base, 0)
+        mark = ((((rest + 1) << 21) - 1) / self.free).astype(np.int64)
+        digits = (self.bounds[1:17] <= mark).sum(0)
+        at = digits * self.count + self.row
+        low = self.bounds.take(at)
+        width = self.bounds.take(at + self.count) - low
+        ids = ((((mark - low + 1) << _SPREAD.take(digits)) - 1) / width).astype(np.int64) + _FIRST.take(digits)
         np.copyto(ids, self.guesses[0], where=value < self.base)
         np.copyto(ids, self.guesses[1], where=value < self.second)
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        for i in range(2):
-            hit = self.guesses[i] == ids
-            self.trust[i][self.at_level + self.levels[i]] = self.trusts[i] + ((hit * 64000 - self.trusts[i] >> 4) * (self.guesses[i] >= 0))
-            self.sure[i][self.slots[i]] = np.minimum(self.levels[i] + 1, 3) * hit
-            self.guess[i][self.slots[i]] = ids
-        self.bounds += _TOWARDS.take(_GROUP.take(ids), 0) - self.bounds >> 5
-        self.last = [ids, self.last[0]]
+        """Takes in the ids that :meth:`share` was asked for last."""
+        self.trust[self.cells] = self.trusts + ((self.hits * 65000 - self.trusts) * (self.sure > 0) >> 4)
+        self.memory[self.slots] = (ids + 1 << 2) + np.where(self.hits, np.minimum(self.sure + 1, 3), 1)
+        self.context[0] = ids
+        self.context[1] = ids + self.last * 0x5F356495
+        self.last = ids
 
+    def count_magnitudes(self, ids: np.ndarray) -> None:
+        """Takes in the latest steps, one row each."""
+        cells = _DIGITS.take(ids) * self.count + self.row
+        self.seen += np.bincount(cells.reshape(-1), minlength=17 * self.count).reshape(17, -1)
+        self._set_bounds()
 
-def _shift(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks have their top 16 bits settled, or too small a range to go on; those are cut short."""
-    settled = (low ^ (low + size)) < _U(1 << 48)
-    small = ~settled & (size < _U(1 << 32))
-    return settled | small, np.where(small, (_U(0) - low) & _U((1 << 32) - 1), size)
+
+def _checksums(ids: np.ndarray) -> list[int]:
+    return [zlib.crc32(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -111,32 +120,33 @@ def encode(ids: np.ndarray) -> bytes:
     count = -(-len(ids) // BLOCK)
     table = np.zeros(count * BLOCK, np.int64)
     table[: len(ids)] = ids
-    table = table.reshape(count, BLOCK)
-    model, rows = _Model(count), np.arange(count)
+    table = np.ascontiguousarray(table.reshape(count, BLOCK).T)
+    model = _Model(count) if count else None
     low, size = np.zeros(count, _U), np.full(count, 2**64 - 1, _U)
-    words, used = np.zeros((count, 2 * BLOCK + 8), "<u2"), np.zeros(count, np.int64)
+    words, used = np.zeros((count, BLOCK + 2), _U), np.zeros(count, np.int64)
     for step in range(BLOCK if count else 0):
-        now = table[:, step]
         model.look()
-        start, part = model.share(now)
+        start, part = model.share(table[step])
         unit = size >> _U(24)
-        low, size = low + unit * start.astype(_U), unit * part.astype(_U)
-        while True:
-            out, cut = _shift(low, size)
-            if not out.any():
-                break
-            size = cut
-            words[rows[out], used[out]] = (low[out] >> _U(48)).astype(np.uint16)
-            used += out
-            low, size = np.where(out, low << _U(16), low), np.where(out, size << _U(16), size)
-        model.learn(now)
-    for _ in range(4):
-        words[rows, used] = (low >> _U(48)).astype(np.uint16)
-        low, used = low << _U(16), used + 1
+        before, low, size = low, low + unit * start.view(_U), unit * part.view(_U)
+        over = np.flatnonzero(low < before)
+        words[over, used[over] - 1] += _U(1)
+        out = np.flatnonzero(size < _U(1 << 32))
+        words[out, used[out]] = low[out] >> _U(32)
+        used[out] += 1
+        low[out] <<= _U(32)
+        size[out] <<= _U(32)
+        model.learn(table[step])
+        if step % _PACE == _PACE - 1:
+            model.count_magnitudes(table[step + 1 - _PACE : step + 1])
+    rows = np.arange(count)
+    words[rows, used], words[rows, used + 1] = low >> _U(32), low & _U(2**32 - 1)
+    used += 2
+    for at in range(BLOCK + 1, 0, -1):  # words that ran over hand on to the one before
+        words[:, at - 1] += words[:, at] >> _U(32)
     plain = ids.astype("<u4")
-    sums = [zlib.crc32(plain[i * BLOCK : (i + 1) * BLOCK]) for i in range(count)]
-    header = np.array([len(ids), count], "<u4").tobytes() + np.stack((used, np.array(sums, np.int64)), 1).astype("<u4").tobytes()
-    return MAGIC + header + words[np.arange(words.shape[1]) < used[:, None]].tobytes()
+    header = np.array([len(ids), count], "<u4").tobytes() + np.stack((used, np.array(_checksums(plain), np.int64)), 1).astype("<u4").tobytes()
+    return MAGIC + header + words.astype("<u4")[np.arange(BLOCK + 2) < used[:, None]].tobytes()
 
 
 def decode(chunk: bytes) -> np.ndarray:
@@ -145,34 +155,29 @@ def decode(chunk: bytes) -> np.ndarray:
         raise ValueError("not a chunk of ids")
     total, count = np.frombuffer(chunk, "<u4", 2, 4).tolist()
     used, sums = np.frombuffer(chunk, "<u4", 2 * count, 12).reshape(count, 2).T.astype(np.int64)
-    if len(chunk) != 12 + 8 * count + 2 * used.sum():
+    if len(chunk) != 12 + 8 * count + 4 * used.sum():
         raise ValueError("a chunk of ids is cut short")
-    words = np.zeros((count, int(used.max(initial=0)) + 8), _U)
-    words[np.arange(words.shape[1]) < used[:, None]] = np.frombuffer(chunk, "<u2", -1, 12 + 8 * count)
-    model, rows = _Model(count), np.arange(count)
-    low, size, code, at = np.zeros(count, _U), np.full(count, 2**64 - 1, _U), np.zeros(count, _U), np.zeros(count, np.int64)
-    for _ in range(4):
-        code, at = code << _U(16) | words[rows, at], at + 1
-    table = np.zeros((count, BLOCK), np.int64)
-    last = words.shape[1] - 1
+    words = np.append(np.frombuffer(chunk, "<u4", -1, 12 + 8 * count), [0, 0]).astype(_U)
+    at = np.cumsum(used) - used
+    model = _Model(count) if count else None
+    rest, size = words[at] << _U(32) | words[at + 1], np.full(count, 2**64 - 1, _U)
+    at += 2
+    table = np.zeros((BLOCK, count), np.int64)
     for step in range(BLOCK if count else 0):
         model.look()
         unit = size >> _U(24)
-        now = model.find(np.minimum((code - low) // unit, _U(_TOTAL - 1)).astype(np.int64))
-        now = np.clip(now, 0, 65535)  # only a damaged block leads elsewhere
+        now = model.find(np.minimum(rest // unit, _U(_TOTAL - 1)).view(np.int64))
         start, part = model.share(now)
-        low, size = low + unit * start.astype(_U), unit * part.astype(_U)
-        while True:
-            out, cut = _shift(low, size)
-            if not out.any():
-                break
-            size = cut
-            code = np.where(out, code << _U(16) | words[rows, np.minimum(at, last)], code)
-            at += out
-            low, size = np.where(out, low << _U(16), low), np.where(out, size << _U(16), size)
-        table[:, step] = now
+        rest, size = rest - unit * start.view(_U), unit * part.view(_U)
+        out = np.flatnonzero(size < _U(1 << 32))
+        rest[out] = rest[out] << _U(32) | words[np.minimum(at[out], len(words) - 1)]
+        at[out] += 1
+        size[out] <<= _U(32)
+        table[step] = now
         model.learn(now)
-    ids = table.reshape(-1)[:total].astype("<u4")
-    if [zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK]) for i in range(count)] != sums.tolist():
+        if step % _PACE == _PACE - 1:
+            model.count_magnitudes(table[step + 1 - _PACE : step + 1])
+    ids = table.T.reshape(-1)[:total].astype("<u4")
+    if _checksums(ids) != sums.tolist():
         raise ValueError("a block of ids does not match its checksum")
     return ids

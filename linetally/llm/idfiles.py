@@ -23,15 +23,17 @@ from linetally.llm import idcoder
 
 #: Ids in a chunk; the last document of a chunk may go beyond.
 CHUNK = 1 << 20
-_KEPT = 500_000
+#: Words kept in memory before starting afresh.
+_KEPT = 1_000_000
 _UNUSUAL = re.compile(r"\s\s|^\s|\s$")
 
 
 class WordCache:
     """Encodes with a byte-level BPE tokenizer, asking the library once for each word.
 
-    Such a tokenizer parts text before every blank that stands alone between words, so their ids can
-    be put together. Texts with other blanks go to the library whole.
+    Such a tokenizer parts text before every blank or line feed that stands alone between words, so
+    the words' ids can be put together. Words not met before go to the library in one string per text;
+    their ids come apart where a token begins with a blank. Texts with other blanks go there whole.
     """
 
     def __init__(self, definition: str):
@@ -39,37 +41,30 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token[0] in "\u0120\u010a"]] = True  # blank, line feed
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def _part(self, text: str) -> bytes:
-        found = self.parts.get(text)
-        if found is None:
-            if len(self.parts) >= _KEPT:
-                self.parts.clear()
-            found = self.parts[text] = self.whole(text)
-        return found
-
-    def _word(self, word: str) -> bytes:
-        first, *rest = word.split("\n")
-        found = self._part(" " + first) + b"".join(self._part("\n") + self._part(part) for part in rest)
-        if not rest:
-            if len(self.words) >= _KEPT:
-                self.words.clear()
-            self.words[word] = found
-        return found
+    def _learn(self, words: list[str]) -> None:
+        found = self.whole("".join([word if word[0] == "\n" else " " + word for word in words]))
+        starts = (4 * np.flatnonzero(self.opens[np.frombuffer(found, np.uint32)])).tolist()
+        for word, start, end in zip(words, starts, [*starts[1:], len(found)], strict=True):
+            self.words[word] = found[start:end]
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
         if _UNUSUAL.search(text) or "<|" in text or not text:
             return self.whole(text)
-        first, *rest = text.split(" ")
-        known, word = self.words.get, self._word
-        start = b"".join((self._part("\n") if i else b"") + self._part(part) for i, part in enumerate(first.split("\n")))
-        return start + b"".join([known(w) or word(w) for w in rest])
+        first, *words = text.replace("\n", " \n").split(" ")
+        if len(self.words) >= _KEPT:
+            self.words.clear()
+        if missing := set(words).difference(self.words):
+            self._learn(list(missing))
+        return self.whole(first) + b"".join(map(self.words.__getitem__, words))
 
 
 _caches: dict[str, WordCache] = {}
