@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from linetally.functions import equals_ignore_case, space_tokens, token_count, whitespace_tokens
 from linetally.operators import explode_tokens, first_match, first_match_per_group
 from linetally.plans.feed import TOKEN_ORDER, feed_lines
+from linetally.session import new_work_dir
 from linetally.sources import read_table
+from linetally.sources.streams import table_stream_location
+from linetally.streaming.jobs import JobPaths, stop_point_stream
 
 
 def _may_contain(line: Column, stop_word: Column) -> Column:
@@ -29,13 +32,22 @@ def _before_line(stop: Column) -> Column:
     return stop.isNull() | (here < there)
 
 
-def stream_until_sentinel(spark: SparkSession, data_dir: str, stop_word: str = "exit") -> DataFrame:
+def stream_until_sentinel(
+    spark: SparkSession, data_dir: str, stop_word: str = "exit", work_dir: str | None = None
+) -> DataFrame:
     """Where the whitespace-token stream ends at its first stop token, and what comes before it.
 
     One row: the stop token's line_id, pos and spelling (null without a stop token), the kept
-    tokens (up to and including it) and the kept lines (lines holding a kept token).
+    tokens (up to and including it) and the kept lines (lines holding a kept token). The stream
+    stops once the stop token stands in ``stop-marker`` in the job folder.
     """
-    lines = feed_lines(spark, data_dir).select("line_id", "arrived_at", "line")
+    paths = JobPaths(work_dir or new_work_dir(spark, "until-stop-word"))
+    source = table_stream_location(spark, data_dir, "line_feed")
+    return stop_point_stream(spark, source, paths, lambda lines: stop_point(lines, stop_word))
+
+
+def stop_point(lines: DataFrame, stop_word: str) -> DataFrame:
+    """The first stop token of distinct ``lines`` and what comes before it, as one row."""
     word = F.lit(stop_word)
     candidates = lines.filter(_may_contain(F.col("line"), word))
     cand_tokens = explode_tokens(candidates, whitespace_tokens("line"), ["line_id", "arrived_at"])
@@ -76,22 +88,30 @@ def channel_stops(lines: DataFrame) -> DataFrame:
     ).withColumnRenamed("first", "stop")
 
 
+def with_stops(spark: SparkSession, data_dir: str, channels: DataFrame) -> DataFrame:
+    """``channels`` with each one's first stop token as ``stop``, null without one.
+
+    The rows are written to a table of their own. Spark then knows that they are few, and joins the
+    feed to them where it lies; a busy channel's lines never gather in one task.
+    """
+    folder = new_work_dir(spark, "channel-stops")
+    feed = read_table(spark, data_dir, "line_feed").select("line_id", "channel", "arrived_at", "line")
+    stops = channel_stops(feed.join(channels.filter(F.col("stop_word").isNotNull()), "channel"))
+    channels.join(stops, "channel", "left").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def per_channel_stop_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each channel configured with a stop word: its first stop token and kept/total tokens."""
     channels = read_table(spark, data_dir, "channels").select("channel", "tokenizer", "stop_word")
-    lines = feed_lines(spark, data_dir).select("line_id", "channel", "arrived_at", "line").join(channels, "channel")
-    stops = channel_stops(lines)
-    sized = lines.filter(F.col("stop_word").isNotNull()).withColumn(
-        "tokens", token_count(channel_tokens(F.col("tokenizer")))
-    )
-    with_stop = sized.join(stops, "channel", "left")
+    configured = with_stops(spark, data_dir, channels.filter(F.col("stop_word").isNotNull()))
+    lines = feed_lines(spark, data_dir).select("line_id", "channel", "arrived_at", "line")
+    sized = lines.join(configured, "channel").withColumn("tokens", token_count(channel_tokens(F.col("tokenizer"))))
     before = _before_line(F.col("stop"))
-    per_channel = with_stop.groupBy("channel").agg(
+    per_channel = sized.groupBy("channel").agg(
         F.sum(F.when(before, F.col("tokens")).otherwise(0)).alias("_kept"),
         F.sum("tokens").cast("long").alias("total_tokens"),
-        F.first("stop", ignorenulls=True).alias("stop"),
     )
-    configured = channels.filter(F.col("stop_word").isNotNull()).select("channel")
     out = configured.join(per_channel, "channel", "left")
     stop = F.col("stop")
     return out.select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linetally.functions import first_word_upper
 from linetally.operators import with_copies
 from linetally.plans.feed import duck_upper
+from linetally.session import new_work_dir
 from linetally.sources import read_table
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -67,8 +68,13 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(records)
 
 
-def decode_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded records without repeated reads, with their status and number of copies."""
+def decode_feed_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Decoded records without repeated reads, with their status and number of copies.
+
+    Records that give no line are written, with their raw bytes, to ``quarantine`` in the job folder.
+    """
+    quarantine = f"{work_dir or new_work_dir(spark, 'decoded-messages')}/quarantine"
+    message_quarantine(spark, data_dir).write.mode("overwrite").parquet(quarantine)
     return decoded_messages(spark, data_dir).select(
         "topic", "partition", "offset", "ts", "channel", "status", "line", "copies"
     )
@@ -112,4 +118,5 @@ FROM d WHERE value IS NULL OR try(decode(value)) IS NULL
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct log records that give no line, with coordinates, raw key and value bytes and status."""
-    return quarantined_messages(decoded_messages(spark, data_dir))
+    # Repeated reads are equal rows, so only the few bad ones need to be shuffled.
+    return quarantined_messages(decode_records(read_table(spark, data_dir, "feed_messages"))).distinct()

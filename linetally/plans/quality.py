@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linetally.functions import BLANK_CLASS
 from linetally.operators import with_copies
+from linetally.session import new_work_dir
 from linetally.sources import read_table
 
 DEDUPE_REDELIVERED_LINES_SQL = """
@@ -91,15 +92,36 @@ def line_quality_by_channel(spark: SparkSession, data_dir: str, late_after: str
     )
 
 
-def windowed_line_counts(lines: DataFrame, width: str, lateness: str) -> DataFrame:
-    """Per (channel, window of sent_at): on-time and late lines.
+def _windowed(lines: DataFrame, width: str, lateness: str) -> DataFrame:
+    """Lines with a send time, the ``window`` it falls in, and whether they came too late for it."""
+    timed = lines.filter(F.col("sent_at").isNotNull()).withColumn("window", F.window("sent_at", width))
+    return timed.withColumn("is_late", F.col("arrived_at") > F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
+
+
+def late_lines(feed: DataFrame, width: str = "1 minute", lateness: str = "10 minutes") -> DataFrame:
+    """Distinct lines that arrived more than ``lateness`` after the end of their window of send time."""
+    late = _windowed(feed, width, lateness).filter("is_late")
+    return late.select("line_id", "channel", "sent_at", "arrived_at", "line").distinct()
 
-    A line is late when it arrived more than ``lateness`` after its window ended.
+
+def event_time_line_counts(
+    spark: SparkSession,
+    data_dir: str,
+    width: str = "1 minute",
+    lateness: str = "10 minutes",
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Lines per channel in windows of send time, split into on-time and late lines.
+
+    A line is late when it arrived more than ``lateness`` after its window ended. Late lines are
+    written to ``late-lines`` in the job folder, so they can be looked into or counted again.
     """
-    timed = lines.filter(F.col("sent_at").isNotNull()).withColumn("window", F.window("sent_at", width))
-    late = F.col("arrived_at") > F.col("window.end") + F.expr(f"INTERVAL {lateness}")
-    return timed.groupBy("channel", "window").agg(
-        F.count_if(~late).alias("lines"), F.count_if(late).alias("late")
+    feed = read_table(spark, data_dir, "line_feed")
+    folder = work_dir or new_work_dir(spark, "event-time-counts")
+    late_lines(feed, width, lateness).write.mode("overwrite").parquet(f"{folder}/late-lines")
+    lines = feed.select("line_id", "channel", "sent_at", "arrived_at").distinct()
+    return _windowed(lines, width, lateness).groupBy("channel", "window").agg(
+        F.count_if(~F.col("is_late")).alias("lines"), F.count_if("is_late").alias("late")
     ).select(
         "channel",
         F.col("window.start").alias("window_start"),
@@ -107,15 +129,3 @@ def windowed_line_counts(lines: DataFrame, width: str, lateness: str) -> DataFra
         "lines",
         "late",
     )
-
-
-def event_time_line_counts(
-    spark: SparkSession, data_dir: str, width: str = "1 minute", lateness: str = "10 minutes"
-) -> DataFrame:
-    """Lines per channel in windows of send time, split into on-time and late lines.
-
-    The batch form of the streaming job in :mod:`linetally.streaming.windows`, which emits each
-    window once its lateness has passed and writes late lines to a side table.
-    """
-    feed = read_table(spark, data_dir, "line_feed").dropDuplicates(["line_id"])
-    return windowed_line_counts(feed.select("line_id", "channel", "sent_at", "arrived_at"), width, lateness)

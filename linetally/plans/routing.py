@@ -1,8 +1,7 @@
 """Per-channel counting under each channel's own tokenizer, case rule and stop word.
 
-Lines of listed channels are joined to their settings (the channel table is small; Spark
-broadcasts it when its measured size allows), tokenized, cut at the channel's first stop token,
-and counted with the skew-safe running count keyed by (channel, word key).
+Lines of listed channels are joined to their settings and first stop token (a small table; Spark
+broadcasts it when its measured size allows), tokenized, cut at that stop token, and counted with the skew-safe running count keyed by (channel, word key).
 """
 
 from __future__ import annotations
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from linetally.functions import format_word_csv, word_key
 from linetally.operators import explode_tokens, order_ranges, running_total
 from linetally.operators.cutoff import at_or_before
-from linetally.plans.cutoffs import channel_stops, channel_tokens
+from linetally.plans.cutoffs import channel_tokens, with_stops
 from linetally.plans.feed import LINE_ORDER, TOKEN_ORDER, duck_lower, feed_lines
 from linetally.session import default_chunks, new_work_dir
+from linetally.sinks import message_records, publish_messages
 from linetally.sources import read_table
 
 
@@ -26,47 +26,62 @@ def unrouted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "channel", "sent_at", "arrived_at", "line")
 
 
-def kept_routed_tokens(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
-    """Tokens of listed channels up to each channel's stop token, with chunk, topic and count_key."""
+def routed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines of listed channels with their channel's settings and first stop token."""
     channels = read_table(spark, data_dir, "channels").select(
         "channel", "tokenizer", "ignore_case", "stop_word", "topic"
     )
-    lines = feed_lines(spark, data_dir).select("line_id", "channel", "arrived_at", "line").join(channels, "channel")
-    ranged = order_ranges(lines, LINE_ORDER, chunks or default_chunks(spark), new_work_dir(spark, "routed-ranges"))
-    stops = channel_stops(ranged)
-    tokens = explode_tokens(
-        ranged,
-        channel_tokens(F.col("tokenizer")),
-        ["chunk", "line_id", "channel", "arrived_at", "ignore_case", "topic"],
-    )
-    kept = tokens.join(stops, "channel", "left").filter(at_or_before(TOKEN_ORDER, F.col("stop"))).drop("stop")
+    lines = feed_lines(spark, data_dir).select("line_id", "channel", "arrived_at", "line")
+    return lines.join(with_stops(spark, data_dir, channels), "channel")
+
+
+def kept_routed_tokens(lines: DataFrame) -> DataFrame:
+    """Tokens of routed lines up to each channel's stop token, with count_key, the word as it is counted."""
+    carried = [c for c in lines.columns if c not in ("line", "tokenizer", "stop_word")]
+    tokens = explode_tokens(lines, channel_tokens(F.col("tokenizer")), carried)
+    kept = tokens.filter(at_or_before(TOKEN_ORDER, F.col("stop"))).drop("stop")
     return kept.withColumn("count_key", F.when(F.col("ignore_case"), word_key("word")).otherwise(F.col("word")))
 
 
 def routed_counts(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
     """Kept tokens of listed channels with their running count per (channel, count_key)."""
-    return running_total(kept_routed_tokens(spark, data_dir, chunks), ["channel", "count_key"], TOKEN_ORDER)
-
-
-def channel_routed_word_count_job(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
-    """'word,n' records per kept token, each with the topic its channel publishes to.
-
-    The job form publishes ``value`` to each row's ``topic`` with
-    :func:`linetally.sinks.publish_messages` and reports :func:`unrouted_lines`.
+    folder = new_work_dir(spark, "routed-ranges")
+    ranged = order_ranges(routed_lines(spark, data_dir), LINE_ORDER, chunks or default_chunks(spark), folder)
+    return running_total(kept_routed_tokens(ranged), ["channel", "count_key"], TOKEN_ORDER)
+
+
+def channel_routed_word_count_job(
+    spark: SparkSession,
+    data_dir: str,
+    chunks: int | None = None,
+    bootstrap_servers: str | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """'word,n' records per kept token, each published to its channel's topic.
+
+    Without ``bootstrap_servers`` the records are landed in ``messages`` in the job folder. Lines of
+    channels that the channel table lacks are reported in ``unrouted-lines`` there.
     """
-    counted = routed_counts(spark, data_dir, chunks)
-    return counted.select(
+    folder = work_dir or new_work_dir(spark, "routed-counts")
+    routed_counts(spark, data_dir, chunks).select(
         "channel", "line_id", "pos", "word", "count", "topic", format_word_csv("word", "count").alias("value")
-    )
+    ).write.mode("overwrite").parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    if bootstrap_servers:
+        publish_messages(rows, bootstrap_servers, F.col("topic"))
+    else:
+        message_records(rows, topic=F.col("topic")).write.mode("overwrite").parquet(f"{folder}/messages")
+    unrouted_lines(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/unrouted-lines")
+    return rows
 
 
-def topic_word_totals(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
+def topic_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final count per (topic, channel, word) as emitted by the routed job.
 
     For ignore-case channels the word is the lower-cased key. A word's largest running count is
     the number of kept tokens with its key, so this is a plain partial aggregate, no window.
     """
-    kept = kept_routed_tokens(spark, data_dir, chunks)
+    kept = kept_routed_tokens(routed_lines(spark, data_dir))
     return kept.groupBy("topic", "channel", F.col("count_key").alias("word")).agg(F.count(F.lit(1)).alias("total"))
 
 

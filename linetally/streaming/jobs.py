@@ -8,6 +8,7 @@ results idempotently into per-batch folders (rows as Parquet, text lines, messag
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -236,6 +237,38 @@ def stop_word_count_stream(
     )
 
 
+def stop_point_stream(
+    spark: SparkSession,
+    source: tuple[str, str],
+    paths: JobPaths,
+    find_stop: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Reads the feed up to its first stop token, leaves a durable marker there and stops the stream.
+
+    ``find_stop`` turns the new lines of a micro-batch into one row: stop_line_id, stop_pos and
+    stop_word, null without a stop token, and the kept_tokens and kept_lines before it. Returns one
+    such row for the whole stream.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if marker_exists(spark, paths.marker):
+            return
+        folder = batch_folder(paths.rows, batch_id)
+        find_stop(_new_lines(batch, batch_id, paths)).write.mode("overwrite").parquet(folder)
+        stop = spark.read.parquet(folder).filter("stop_line_id IS NOT NULL")
+        if not stop.isEmpty():
+            stop.select("stop_line_id", "stop_pos", "stop_word").write.mode("overwrite").parquet(paths.marker)
+
+    lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    run_until_done(writer, stop_when=lambda: marker_exists(spark, paths.marker))
+    schema = "stop_line_id BIGINT, stop_pos INT, stop_word STRING, kept_tokens BIGINT, kept_lines BIGINT"
+    stops = [F.max(c).alias(c) for c in ("stop_line_id", "stop_pos", "stop_word")]  # one batch at most has a stop
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("kept_tokens", "kept_lines")]
+    return read_rows(spark, paths.rows, schema).agg(*stops, *sums)
+
+
 def final_totals(rows: DataFrame) -> DataFrame:
     """Per lower-cased word of the written rows: its final count (word, count, taken_at)."""
     return rows.groupBy(word_key("word").alias("word")).agg(
