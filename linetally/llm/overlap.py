@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.buffers import MULTIPLIERS, mixed, shingle_sets, text_bytes
-from linetally.llm.components import components
-from linetally.session import new_work_dir
+from linetally.llm.components import components, join_groups
+from linetally.session import new_work_dir, shuffles_released
 
 #: Documents, and n-grams, that one block of the product holds at most.
 BLOCK_DOCS, BLOCK_GRAMS = 1024, 2_000_000
@@ -249,7 +249,9 @@ def overlap_groups(
     near = components(
         points.repartition("point").sortWithinPartitions("point", "guest", "doc").mapInArrow(_agreeing, "a long, b long")
     )
-    members = near.join(firsts.select(F.col("first").alias("node"), "size"), "node")
+    with shuffles_released(spark):
+        near.join(firsts.select(F.col("first").alias("node"), "size"), "node").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks"), F.count("*").alias("n")
     ).where("n > 1")
@@ -257,7 +259,7 @@ def overlap_groups(
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cells = (
-        members.join(blocks, "component")
+        join_groups(members, blocks, "component", "n", members.count())
         .select("node", "component", own.alias("own"), other.alias("other"))
         .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
     )

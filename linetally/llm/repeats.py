@@ -16,6 +16,8 @@ with one anchor travels as one row, and the same step settles runs at every leve
 3. What is open still is settled window by window. The marks meet the texts, and each is cut once.
 
 No step holds a bucket in memory: rows arrive sorted, and one row is carried from batch to batch.
+Passages that very many texts share do not fill one task either: a run equal to an earlier one of the
+same batch is settled before the sort.
 """
 
 from __future__ import annotations
@@ -95,10 +97,22 @@ def _runs(data: np.ndarray, valid: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _rows(bucket: np.ndarray, name: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Runs to be sorted. Half a bucket's name will do: two buckets in one only cost a closer look."""
+    """Runs to be sorted. Half a bucket's name will do: two buckets in one only cost a closer look.
+
+    A run that repeats an earlier one of these is settled. It is told by the complement of its place,
+    and leaves its bucket for any other.
+    """
     half = (bucket >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    order = np.lexsort((at, doc, name, half))
+    half, name, doc, at = half[order], name[order], doc[order], at[order]
+    first = np.append(True, (half[1:] != half[:-1]) | (name[1:] != name[:-1]))[: len(at)]
+    head = np.flatnonzero(first)[np.cumsum(first) - 1]
+    settled = (doc != doc[head]) | (at != at[head])
+    half = np.where(settled, mixed((doc ^ at).view(np.uint64)).astype(np.uint32).view(np.int32), half)
+    at = np.where(settled, ~at, at)
+    kept = first | settled  # the others are one run of a row that comes twice
     return pa.RecordBatch.from_arrays(
-        [pa.array(half), pa.array(name.view(np.int64)), pa.array(doc, pa.int64()), pa.array(at)],
+        [pa.array(half[kept]), pa.array(name.view(np.int64)[kept]), pa.array(doc[kept]), pa.array(at[kept])],
         names=["bucket", "name", "doc", "at"],
     )
 
@@ -125,13 +139,18 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks from runs sorted by bucket, name, document and place.
 
     A run equal to an earlier one is marked as repeated. The first run of each name is marked as open
-    if its bucket holds another name. The newest such run waits for the next batch.
+    if its bucket holds another name. The newest such run waits for the next batch. Runs that were
+    settled before the sort only pass through.
     """
     last = None  # bucket, name, doc and place of the newest first run, and whether it is open already
     for batch in batches:
-        if not batch.num_rows:
-            continue
         bucket, name, doc, at = (batch.column(i).to_numpy() for i in range(4))
+        settled = at < 0
+        if settled.any():
+            yield pa.RecordBatch.from_arrays([pa.array(doc[settled]), pa.array(~at[settled])], names=["doc", "at"])
+            bucket, name, doc, at = (x[~settled] for x in (bucket, name, doc, at))
+        if not len(at):
+            continue
         if last is not None:
             bucket, name, doc, at = (np.concatenate(([x], y)) for x, y in zip(last[:4], (bucket, name, doc, at)))
         new_bucket = np.concatenate(([True], bucket[1:] != bucket[:-1]))
@@ -165,6 +184,7 @@ def _marks(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
 def _finer_runs(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
     """The open runs of each text in pieces of at most ``block`` windows, cut at fixed steps from the anchor."""
     for batch in batches:
+        found, count = [], 0
         data, offsets = text_bytes(batch.column(1))
         for row, doc in enumerate(batch.column(0).to_pylist()):
             start, size = _marks(batch.column(2), row)
@@ -183,7 +203,13 @@ def _finer_runs(batches: Iterator[pa.RecordBatch], length: int, block: int) -> I
                 size = np.diff(np.append(first, len(now)))
                 core = names.at(anchor[first] - step[first] * block, length - block + 1)
                 at = _packed(now[first] + begin, size)
-                yield _rows(core, names.whole(now[first], size), np.full(len(first), doc), at)
+                found.append((core, names.whole(now[first], size), np.full(len(first), doc), at))
+                count += len(first)
+                if count >= _SLICE:
+                    yield _rows(*map(np.concatenate, zip(*found)))
+                    found, count = [], 0
+        if found:
+            yield _rows(*map(np.concatenate, zip(*found)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
