@@ -24,8 +24,8 @@ from linetally.llm.buffers import ranges
 
 _BLANK = "▁"
 _WORDS = re.compile(" +[^ ]*")
-#: Words and pairs kept at most; beyond that, the memory starts anew.
-_KEPT = 400_000
+#: Words, and pairs of pieces, kept at most. Words not met again while as many others were are forgotten.
+_KEPT, _KEPT_PAIRS = 100_000, 400_000
 
 
 class PieceCodec:
@@ -65,6 +65,7 @@ class PieceCodec:
         self._start = np.cumsum(self._width) - self._width
         self._fits: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._older_words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -80,7 +81,7 @@ class PieceCodec:
     def _compatible(self, left: str, right: str) -> bool:
         fits = self._fits.get((left, right))
         if fits is None:
-            if len(self._fits) >= _KEPT:
+            if len(self._fits) >= _KEPT_PAIRS:
                 self._fits.clear()
             fits = self._fits[left, right] = self.merged(left + right) == [left, right]
         return fits
@@ -108,35 +109,42 @@ class PieceCodec:
         return out
 
     def _part(self, text: str) -> bytes:
+        """Ids of a string that nothing around it merges with, as 32-bit integers."""
+        if self.known.issuperset(text):
+            numbers = [self.ids[piece] for piece in self._search(text)]
+        else:  # a character without a piece is written as its bytes, and nothing merges across it
+            numbers, begin = [], 0
+            for place, character in enumerate([*text, None]):
+                if character is None or character not in self.known:
+                    numbers += [self.ids[piece] for piece in self._search(text[begin:place])]
+                    begin = place + 1
+                    if character is not None:
+                        numbers += self.bytes[list(character.encode())].tolist()
+        return np.array(numbers, np.int32).tobytes()
+
+    def _kept(self, text: str) -> bytes:
         found = self._parts.get(text)
         if found is None:
-            if self.known.issuperset(text):
-                numbers = [self.ids[piece] for piece in self._search(text)]
-            else:  # a character without a piece is written as its bytes, and nothing merges across it
-                numbers, begin = [], 0
-                for place, character in enumerate([*text, None]):
-                    if character is None or character not in self.known:
-                        numbers += [self.ids[piece] for piece in self._search(text[begin:place])]
-                        begin = place + 1
-                        if character is not None:
-                            numbers += self.bytes[list(character.encode())].tolist()
-            found = np.array(numbers, np.int32).tobytes()
             if len(self._parts) >= _KEPT:
                 self._parts.clear()
-            self._parts[text] = found
+            found = self._parts[text] = self._part(text)
         return found
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the blank before it, as 32-bit integers."""
-        first, *rest = (_BLANK + word.replace(" ", _BLANK)).split("\n")
+        found = self._words.get(word) or self._older_words.get(word) or self._new_word(word)
+        if "\n" not in word or "\n" in self.known:  # otherwise lines are kept one by one
+            if len(self._words) >= _KEPT:
+                self._older_words, self._words = self._words, {}
+            self._words[word] = found
+        return found
+
+    def _new_word(self, word: str) -> bytes:
+        first, *rest = word.replace(" ", _BLANK).split("\n")
         if rest and "\n" not in self.known:
             new_line = self.bytes[10:11].tobytes()
-            return self._part(first) + b"".join(new_line + self._part(part) for part in rest)
-        found = self._part("\n".join([first, *rest]))
-        if len(self._words) >= _KEPT:
-            self._words.clear()
-        self._words[word] = found
-        return found
+            return (self._words.get(first) or self._word(first)) + b"".join(new_line + self._kept(part) for part in rest)
+        return self._part("\n".join([_BLANK + first, *rest]))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers, without an end id."""
