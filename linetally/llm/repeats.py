@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.llm.buffers import BYTE_IDS, MULTIPLIERS, mixed, ranges, text_bytes
+from linetally.llm.numbers import KEY, numbered, with_key
 from linetally.session import new_work_dir, shuffles_released
 
 #: Positions worked on at once; numpy's intermediate arrays then stay near the processor.
@@ -251,8 +252,9 @@ def _is_open() -> Column:
     return F.col("at").bitwiseAND(F.lit(1)) == 1
 
 
-def _by_doc(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(F.col("doc").alias("marked")).agg(F.collect_list("at").alias("marks"))
+def _by_doc(marks: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The marks of each text, with its key and number."""
+    return marks.groupBy(F.col("doc").alias("number")).agg(F.collect_list("at").alias("marks")).join(numbers, "number")
 
 
 def _settled(runs: DataFrame) -> DataFrame:
@@ -273,24 +275,26 @@ def cut_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs) and ``kept_sha256``, the digest of the
     remaining bytes. Columns of ``docs`` with those names are replaced.
 
-    A null text counts as empty and stays null. A null id comes before all others. Ids are whole
-    numbers that name a text: a row that repeats an id and its text gets the same result as the first.
+    A null text counts as empty and stays null. Ids are whole numbers, and a null id comes before all
+    others. Different texts of one id, or without any, are texts of their own, in an order that only
+    depends on what they hold. A row that repeats an id and its text gets the same result as the first.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
-    key: Column = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
-    texts = docs.select(key.alias("doc"), F.col(text).cast("string").alias("text"))
-    marks = [_settled(texts.mapInArrow(lambda batches: _find_runs(batches, length), _RUNS))]
+    rest = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept_sha256")]
+    own = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"), F.struct(*rest).alias("_row"))
+    own = with_key(own, "id")
+    texts, numbers = own.select(*KEY, "text"), numbered(own)
+    first = texts.join(numbers, KEY).select("number", "text")
+    marks = [_settled(first.mapInArrow(lambda batches: _find_runs(batches, length), _RUNS))]
     short = min(8, length - (1 << int(np.log2(length))) + 1)
     for block in (short, 1):
-        loose = texts.join(_by_doc(marks[-1].where(_is_open())), F.col("doc") == F.col("marked"))
-        finer = loose.select("doc", "text", "marks").mapInArrow(lambda x, n=block: _finer_runs(x, length, n), _RUNS)
+        loose = texts.join(_by_doc(marks[-1].where(_is_open()), numbers), KEY)
+        finer = loose.select("number", "text", "marks").mapInArrow(lambda x, n=block: _finer_runs(x, length, n), _RUNS)
         marks.append(_settled(finer))
 
-    rest = [c for c in docs.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept_sha256")]
-    own = docs.select(key.alias("_key"), F.col(text).cast("string").alias("_text"), F.struct(*rest).alias("_row"))
-    found = _by_doc(reduce(DataFrame.union, marks).where(~_is_open()))
-    joined = own.join(found, F.col("_key") == F.col("marked"), "left").select("_text", "marks", "_row")
+    found = _by_doc(reduce(DataFrame.union, marks).where(~_is_open()), numbers)
+    joined = own.join(found, KEY, "left").select("text", "marks", "_row")
     row_type = own.schema["_row"].dataType.simpleString()
     cut = joined.mapInArrow(
         lambda batches: _cut(batches, length),

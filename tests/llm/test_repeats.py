@@ -56,5 +56,20 @@ def test_removes_exactly_what_a_search_finds(spark, length):
     assert {r.doc_id for r in got if r.text is None} == {503}
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    rng = random.Random(3)
+    made_up = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    rows = []
+    for doc in (None, 7, -(2**63)):  # of the texts of each id, one repeats itself and one is very short
+        rows += [(doc, made_up(300) + 2 * made_up(150)), (doc, made_up(900)), (doc, "short"), (doc, None)]
+    rows += [rows[1], rows[1]]
+    passage = made_up(200)
+    sharing = [(8, passage + made_up(50)), (8, made_up(60) + passage)]
+    got = cut_repeats(spark.createDataFrame([(d, t, "") for d, t in rows + sharing], SCHEMA).repartition(3)).collect()
+    found = lambda ids: sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got if r.doc_id in ids)
+    assert found({None, 7, -(2**63)}) == sorted((str(d), *brute([(d, t)], 100)[d]) for d, t in rows)
+    assert sorted(r[2] for r in found({8})) == [0, 200]
+
+
 def test_empty_table(spark):
     assert cut_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
