@@ -2,13 +2,16 @@
 
 A chunk holds blocks of ``BLOCK`` ids. Each block starts from the same fresh model and carries a
 checksum. Three predictions are mixed for every id: the id that last followed the two before it, the
-one that last followed the id before it, and how common ids of its magnitude were so far in the
-block. The first two get the weight that predictions as sure as they are have earned in this block.
+one that last followed the id before it, and how common the id is in the chunk, which begins with a
+table of that. The first two get the weight that predictions as sure as they are have earned in this
+block.
 
 The blocks of a chunk are worked on side by side: one numpy operation moves all of them by one id.
 
-Layout, little-endian: magic ``IDS2``, number of ids and of blocks (uint32), for each block its
-number of 32-bit words and the CRC-32 of its ids (uint32), then the words of all blocks.
+Layout, little-endian: magic ``IDS3``; number of ids, of blocks and of the table's bytes, and the
+table's CRC-32 (uint32); for each block its number of 32-bit words and the CRC-32 of its ids (uint32);
+the table; then the words of all blocks. The table is a zlib stream of the steps from each id that
+occurs to the next (uint16), low bytes first and then high ones, and of their shares in the same way.
 """
 
 from __future__ import annotations
@@ -18,23 +21,35 @@ import zlib
 import numpy as np
 
 BLOCK = 1024
-MAGIC = b"IDS2"
+MAGIC = b"IDS3"
 _U = np.uint64
 _TOTAL = 1 << 24
 _SLOTS = 1 << 10
-#: Magnitudes are counted on this scale, after every ``_PACE`` ids.
+#: Units that the ids of a chunk share by how common they are.
 _SCALE = 1 << 21
-_PACE = 16
-#: An id's magnitude is its number of binary digits; the first id and the number of ids of each.
-_DIGITS = np.frexp(np.arange(65536))[1].astype(np.int64)
-_FIRST = np.concatenate(([0], 1 << np.arange(17)))
-_SPREAD = np.maximum(np.arange(17) - 1, 0)
+
+
+def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that occur and how often each does, in proportion if any does more than 65,535 times."""
+    seen = np.bincount(ids, minlength=1)
+    known = np.flatnonzero(seen)
+    return known, -(-seen[known] * 65535 // max(65535, seen.max()))
+
+
+def _pack(known: np.ndarray, shares: np.ndarray) -> bytes:
+    steps = np.diff(known, prepend=0)
+    return zlib.compress(b"".join(x.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes() for x in (steps, shares)), 9)
+
+
+def _unpack(table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, shares = np.frombuffer(zlib.decompress(table), np.uint8).reshape(2, 2, -1).astype(np.int64)
+    return np.cumsum(steps[0] + (steps[1] << 8)), shares[0] + (shares[1] << 8)
 
 
 class _Model:
     """The adaptive predictions of many blocks, side by side."""
 
-    def __init__(self, count: int):
+    def __init__(self, count: int, known: np.ndarray, shares: np.ndarray):
         self.count = count
         self.row = np.arange(count)
         self.both = np.arange(2 * count).reshape(2, count)
@@ -44,17 +59,14 @@ class _Model:
         self.trust = np.repeat([0, 1 << 11, 1 << 13, 1 << 14], 2 * count)
         self.context = np.zeros((2, count), np.int64)
         self.last = np.zeros(count, np.int64)
-        self.seen = np.ones((17, count), np.int64)
-        self._set_bounds()
-
-    def _set_bounds(self) -> None:
-        """Where each magnitude begins on the scale; every id keeps at least one unit."""
-        below = np.cumsum(self.seen, 0)
-        self.bounds = np.zeros((18, self.count), np.int64)
-        self.bounds[1:] = below * (_SCALE - 65536) // below[-1] + _FIRST[1:, None]
+        #: Where each id begins on the scale, and where it ends; every id that occurs has one unit at least.
+        ends = np.cumsum(shares) * (_SCALE - len(known)) // shares.sum() + np.arange(1, len(known) + 1)
+        self.low, self.high = np.zeros((2, 65536), np.int64)
+        self.low[known[1:]], self.high[known] = ends[:-1], ends
+        self.owner = np.repeat(known.astype(np.uint16), np.diff(ends, prepend=0))
 
     def look(self) -> None:
-        """Weighs the two guesses; what they leave free goes to the magnitudes."""
+        """Weighs the two guesses; what they leave free goes to all ids."""
         self.slots = (self.context * 0x9E3779B1 >> 15 & (_SLOTS - 1)) + self.both * _SLOTS
         found = self.memory.take(self.slots)
         self.sure = found & 3
@@ -68,12 +80,8 @@ class _Model:
 
     def share(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's part of the total."""
-        digits = _DIGITS.take(ids)
-        at = digits * self.count + self.row
-        low = self.bounds.take(at)
-        width, place, spread = self.bounds.take(at + self.count) - low, ids - _FIRST.take(digits), _SPREAD.take(digits)
-        start = self.free * (low + (width * place >> spread)) >> 21
-        size = (self.free * (low + (width * (place + 1) >> spread)) >> 21) - start
+        start = self.free * self.low.take(ids) >> 21
+        size = (self.free * self.high.take(ids) >> 21) - start
         start += self.base
         self.hits = self.guesses == ids
         one, two = self.hits & (self.trusts > 0)
@@ -87,11 +95,7 @@ class _Model:
         """The id whose part holds the value; the quotients are small enough to be exact as floats."""
         rest = np.maximum(value - self.base, 0)
         mark = ((((rest + 1) << 21) - 1) / self.free).astype(np.int64)
-        digits = (self.bounds[1:17] <= mark).sum(0)
-        at = digits * self.count + self.row
-        low = self.bounds.take(at)
-        width = self.bounds.take(at + self.count) - low
-        ids = ((((mark - low + 1) << _SPREAD.take(digits)) - 1) / width).astype(np.int64) + _FIRST.take(digits)
+        ids = self.owner.take(mark).astype(np.int64)
         np.copyto(ids, self.guesses[0], where=value < self.base)
         np.copyto(ids, self.guesses[1], where=value < self.second)
         return ids
@@ -104,12 +108,6 @@ class _Model:
         self.context[1] = ids + self.last * 0x5F356495
         self.last = ids
 
-    def count_magnitudes(self, ids: np.ndarray) -> None:
-        """Takes in the latest steps, one row each."""
-        cells = _DIGITS.take(ids) * self.count + self.row
-        self.seen += np.bincount(cells.reshape(-1), minlength=17 * self.count).reshape(17, -1)
-        self._set_bounds()
-
 
 def _checksums(ids: np.ndarray) -> list[int]:
     return [zlib.crc32(ids[i : i + BLOCK]) for i in range(0, len(ids), BLOCK)]
@@ -118,10 +116,12 @@ def _checksums(ids: np.ndarray) -> list[int]:
 def encode(ids: np.ndarray) -> bytes:
     """A chunk that holds the ids, each from 0 to 65,535."""
     count = -(-len(ids) // BLOCK)
-    table = np.zeros(count * BLOCK, np.int64)
+    table = np.full(count * BLOCK, ids[-1] if count else 0, np.int64)
     table[: len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(count, BLOCK).T)
-    model = _Model(count) if count else None
+    common = _shares(ids) if count else None
+    packed = _pack(*common) if count else b""
+    model = _Model(count, *common) if count else None
     low, size = np.zeros(count, _U), np.full(count, 2**64 - 1, _U)
     words, used = np.zeros((count, BLOCK + 2), _U), np.zeros(count, np.int64)
     for step in range(BLOCK if count else 0):
@@ -137,29 +137,31 @@ def encode(ids: np.ndarray) -> bytes:
         low[out] <<= _U(32)
         size[out] <<= _U(32)
         model.learn(table[step])
-        if step % _PACE == _PACE - 1:
-            model.count_magnitudes(table[step + 1 - _PACE : step + 1])
     rows = np.arange(count)
     words[rows, used], words[rows, used + 1] = low >> _U(32), low & _U(2**32 - 1)
     used += 2
     for at in range(BLOCK + 1, 0, -1):  # words that ran over hand on to the one before
         words[:, at - 1] += words[:, at] >> _U(32)
     plain = ids.astype("<u4")
-    header = np.array([len(ids), count], "<u4").tobytes() + np.stack((used, np.array(_checksums(plain), np.int64)), 1).astype("<u4").tobytes()
-    return MAGIC + header + words.astype("<u4")[np.arange(BLOCK + 2) < used[:, None]].tobytes()
+    header = np.array([len(ids), count, len(packed), zlib.crc32(packed)], "<u4").tobytes() + np.stack((used, np.array(_checksums(plain), np.int64)), 1).astype("<u4").tobytes()
+    return MAGIC + header + packed + words.astype("<u4")[np.arange(BLOCK + 2) < used[:, None]].tobytes()
 
 
 def decode(chunk: bytes) -> np.ndarray:
     """The ids of a chunk; raises ValueError if any block is damaged."""
     if chunk[:4] != MAGIC:
         raise ValueError("not a chunk of ids")
-    total, count = np.frombuffer(chunk, "<u4", 2, 4).tolist()
-    used, sums = np.frombuffer(chunk, "<u4", 2 * count, 12).reshape(count, 2).T.astype(np.int64)
-    if len(chunk) != 12 + 8 * count + 4 * used.sum():
+    total, count, length, checksum = np.frombuffer(chunk, "<u4", 4, 4).tolist()
+    used, sums = np.frombuffer(chunk, "<u4", 2 * count, 20).reshape(count, 2).T.astype(np.int64)
+    begin = 20 + 8 * count + length
+    if len(chunk) != begin + 4 * used.sum():
         raise ValueError("a chunk of ids is cut short")
-    words = np.append(np.frombuffer(chunk, "<u4", -1, 12 + 8 * count), [0, 0]).astype(_U)
+    packed = chunk[begin - length : begin]
+    if zlib.crc32(packed) != checksum:
+        raise ValueError("the table of a chunk of ids does not match its checksum")
+    words = np.append(np.frombuffer(chunk, "<u4", -1, begin), [0, 0]).astype(_U)
     at = np.cumsum(used) - used
-    model = _Model(count) if count else None
+    model = _Model(count, *_unpack(packed)) if count else None
     rest, size = words[at] << _U(32) | words[at + 1], np.full(count, 2**64 - 1, _U)
     at += 2
     table = np.zeros((BLOCK, count), np.int64)
@@ -175,8 +177,6 @@ def decode(chunk: bytes) -> np.ndarray:
         size[out] <<= _U(32)
         table[step] = now
         model.learn(now)
-        if step % _PACE == _PACE - 1:
-            model.count_magnitudes(table[step + 1 - _PACE : step + 1])
     ids = table.T.reshape(-1)[:total].astype("<u4")
     if _checksums(ids) != sums.tolist():
         raise ValueError("a block of ids does not match its checksum")

@@ -24,9 +24,19 @@ def test_round_trip(ids):
         assert len(chunk) < len(ids) // 2
 
 
+def test_common_ids_take_fewer_bits():
+    seen = 200_000 // np.arange(2, 2_000)  # how often each id occurs; all have as many binary digits
+    ids = RNG.permutation(np.repeat(40_000 + RNG.permutation(len(seen)), seen))
+    chunk = idcoder.encode(ids)
+    assert (idcoder.decode(chunk) == ids).all()
+    assert 8 * len(chunk) < 1.05 * -(seen * np.log2(seen / seen.sum())).sum()
+
+
 def test_damage_is_noticed():
     chunk = bytearray(idcoder.encode(RNG.integers(0, 50_257, 9_000)))
     chunk[len(chunk) // 2] ^= 1
-    for bad in (bytes(chunk), bytes(chunk[:-2]), b"else" + bytes(chunk[4:])):
+    table = bytearray(idcoder.encode(np.arange(9_000)))
+    table[200] ^= 1
+    for bad in (bytes(table), bytes(chunk), bytes(chunk[:-2]), b"else" + bytes(chunk[4:])):
         with pytest.raises(ValueError):
             idcoder.decode(bad)
