@@ -3,8 +3,9 @@
 An item is far smaller than the documents that may hold it, so a MinHash of a whole document says
 nothing about it. Items are therefore partitioned by size, and for each size class the documents are
 read in overlapping windows of at most twice that size. If an item lies in a window, their minima
-agree under some of the hash functions. Each such hit is then checked exactly: the share of the
-item's shingles that occur in the document.
+agree under some of the hash functions. The smallest items have too few shingles for that to be sure,
+so each of their shingles is looked up. Every hit is then checked exactly: the share of the item's
+shingles that occur in the document.
 """
 
 from __future__ import annotations
@@ -16,27 +17,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.buffers import runs_of_words, shingle_sets, slices, text_bytes, without_marks, word_ids
+from linetally.llm.buffers import ranges, runs_of_words, shingle_sets, slices, text_bytes, without_marks, word_ids
 
 _HASHES = np.random.default_rng(11).integers(1, 2**62, 32, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Shingles in the smallest block that minima are taken over, which is also the smallest size class.
+#: Shingles in the smallest block that minima are taken over. Items of no more are looked up directly.
 _BLOCK = 8
 #: Items are held by every task, so one pass over the documents takes at most this many bytes of them.
 MAX_ITEM_BYTES = 32 << 20
 
 
 class ItemIndex:
-    """Minima of each item's shingles under each hash function, by size class."""
+    """Shingles of the smallest items; minima of the others' under each hash function, by size class."""
 
     def __init__(self, ids: list[int], texts: pa.Array, words: int):
         data, offsets = text_bytes(texts)
         self.words, self.ids = words, ids
         self.sets = shingle_sets(without_marks(data), offsets, words)
         sizes = np.array([len(x) for x in self.sets], np.int64)
+        small = np.flatnonzero(sizes <= _BLOCK)
+        shingles = np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in small)])
+        order = np.argsort(shingles)
+        self.shingles, self.holders = shingles[order], np.repeat(small, sizes[small])[order]
         self.classes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         kinds = np.ceil(np.log2(np.maximum(sizes, _BLOCK) / _BLOCK)).astype(int)
-        for kind in np.unique(kinds[sizes > 0]).tolist():
-            rows = np.flatnonzero((kinds == kind) & (sizes > 0))
+        for kind in np.unique(kinds[sizes > _BLOCK]).tolist():
+            rows = np.flatnonzero((kinds == kind) & (sizes > _BLOCK))
             minima = np.array([[(self.sets[i] * h).min() for h in _HASHES] for i in rows])
             known = np.zeros((len(_HASHES), 1 << 16), bool)
             for h in range(len(_HASHES)):
@@ -56,7 +61,15 @@ class ItemIndex:
         starts = at[text] + place
         ends = np.minimum(starts + _BLOCK, at[text] + count[text])
         hits: set[tuple[int, int]] = set()
-        if len(starts):
+        if len(self.shingles):
+            own = run[ranges(at[:-1], count)]
+            begin = np.searchsorted(self.shingles, own)
+            same = np.flatnonzero(self.shingles.take(begin, mode="clip") == own)
+            begin, size = begin[same], np.searchsorted(self.shingles, own[same], side="right") - begin[same]
+            owner = np.repeat(np.repeat(np.arange(len(count)), count)[same], size)
+            pairs = np.unique(owner * len(self.sets) + self.holders[ranges(begin, size)])
+            hits.update(zip((pairs // len(self.sets)).tolist(), (pairs % len(self.sets)).tolist()))
+        if len(starts) and self.classes:
             edges = np.stack((starts, ends), 1).reshape(-1)
             padded = np.append(run[: ends[-1]], np.uint64(0))
             for h, factor in enumerate(_HASHES):

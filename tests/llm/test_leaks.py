@@ -42,3 +42,14 @@ def test_finds_every_item_that_documents_hold(spark):
                 want.append((doc, item, round(len(own & shingles(text)) / len(own), 6)))
     assert got == sorted(want) and len(want) > 50
     assert find_leaks(frame.limit(0), frame.limit(0).withColumnRenamed("doc_id", "item_id")).collect() == []
+
+
+def test_finds_the_shortest_items_wherever_they_stand(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join("".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n))
+    items = [(i, text(5 + i % 8)) for i in range(800)]
+    docs = [(i, f"{text(rng.randrange(40))} {item} {text(40)}") for i, item in items]  # made-up documents
+    docs.append((-1, f"{items[0][1]} {items[0][1]} {items[1][1]}"))
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
+    found = find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(-1, 0), (-1, 1)] + [(i, i) for i, _ in items]
