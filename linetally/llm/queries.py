@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import idfiles, leaks, nearest, pieces, quality, toxicity, urls
+from linetally.llm import divergence, idfiles, leaks, nearest, pieces, quality, toxicity, urls
 from linetally.llm.overlap import overlap_groups
 from linetally.llm.repeats import cut_repeats
 from linetally.session import new_work_dir
@@ -71,6 +71,11 @@ def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_groups(_table(spark, data_dir, "documents"), words=4, share=0.85)
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word use lies from that of its peers, and the words that mark it most."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
 def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= CUT_OFF).cast("int").alias("predicted"))
 
