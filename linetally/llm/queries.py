@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm import divergence, idfiles, leaks, nearest, pieces, quality, toxicity, urls
+from linetally.llm import divergence, identifiers, idfiles, leaks, nearest, pieces, quality, toxicity, urls
 from linetally.llm.overlap import overlap_groups
 from linetally.llm.repeats import cut_repeats
 from linetally.session import new_work_dir
@@ -76,6 +76,17 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return divergence.audit_sources(_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, how much of each kind, and a digest of what its form alone tells."""
+    found = identifiers.find_identifiers(_table(spark, data_dir, "documents"))
+    place = lambda s: F.concat_ws(":", s.kind, s.start, s.end)
+    kinds = F.transform("identifiers", lambda s: s.kind)
+    numbers = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
+    strict = F.array_join(F.transform(F.filter("identifiers", lambda s: s.strict), place), ",")
+    spans = F.array_join(F.transform("identifiers", place), ",")
+    return found.select("doc_id", *numbers, F.sha2(strict, 256).alias("base_sha256"), spans.alias("spans"))
+
+
 def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= CUT_OFF).cast("int").alias("predicted"))
 
