@@ -35,8 +35,8 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
-_AT = re.compile(r"@|\x20?[(\[]at[)\]]\x20?")
-_LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)*")
+_AT = re.compile(r"@|\x20?[(\[]at[)\]]\x20?|\x20at\x20(?=[A-Za-z0-9-]{1,63}(?:\.|\x20dot\x20)[A-Za-z0-9])")
+_LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[]dot[)\]]\x20?|\x20dot\x20)[A-Za-z0-9-]++)*")
 _LONG_IP = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![\w:])")
 _NUMBER = re.compile(r"(?<!\w)[0-9](?:[\x20().:/-]{0,2}[0-9])*(?!\w)")
 #: Characters on either side that are searched for context, and slots that are passed on at once.
@@ -81,20 +81,21 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
-def _loose_spans(text: str, taken: list[Span]) -> list[tuple[int | None, int, int]]:
-    """Whatever else looks like an identifier or number, with the kind that it may be."""
-    found: list[tuple[int | None, int, int]] = [(0, *span) for span in _addresses(text, _AT, _LOOSE_DOMAIN)]
-    found.extend((1, *match.span()) for match in _LONG_IP.finditer(text))
+def _loose_spans(text: str, taken: list[Span]) -> list[tuple[list[int], int, int]]:
+    """Whatever else looks like an identifier or number, with the kinds that it may be."""
+    found: list[tuple[list[int], int, int]] = [([0], *span) for span in _addresses(text, _AT, _LOOSE_DOMAIN)]
+    found.extend(([1], *match.span()) for match in _LONG_IP.finditer(text))
     for match in _NUMBER.finditer(text):
         size = len(_digits(match[0]))
-        found.append((2 if 12 <= size <= 19 else 3 if 7 <= size <= 11 else None, *match.span()))
+        fits = (False, match[0].count(".") > 2, 12 <= size <= 19, 7 <= size <= 15)
+        found.append(([kind for kind, may in enumerate(fits) if may], *match.span()))
     out, end, strict = [], 0, sorted((a, b) for _, a, b in taken)
     place = 0
-    for kind, start, stop in sorted(found, key=lambda span: span[1:]):
+    for kinds, start, stop in sorted(found, key=lambda span: span[1:]):
         while place < len(strict) and strict[place][1] <= start:
             place += 1
         if start >= end and (place == len(strict) or strict[place][0] >= stop):
-            out.append((kind, start, stop))
+            out.append((kinds, start, stop))
             end = stop
     return out
 
@@ -110,9 +111,9 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return out
 
 
-_SLOT = "array<struct<kind: int, start: int, end: int, strict: boolean, value: string, patterns: array<string>>>"
+_SLOT = "array<struct<kinds: array<int>, start: int, end: int, strict: boolean, value: string, patterns: array<string>>>"
 _ARROW_SLOT = pa.list_(
-    pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("strict", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
+    pa.struct([("kinds", pa.list_(pa.int32())), ("start", pa.int32()), ("end", pa.int32()), ("strict", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
 )
 
 
@@ -122,10 +123,10 @@ def _find_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, text in enumerate(batch[1]):
             text = text.as_py() or ""
             strict = strict_spans(text)
-            spans = [(*span, True) for span in strict] + [(*span, False) for span in _loose_spans(text, strict)]
+            spans = [([kind], a, b, True) for kind, a, b in strict] + [(*span, False) for span in _loose_spans(text, strict)]
             rows.append([
-                {"kind": kind, "start": a, "end": b, "strict": sure, "value": (text[a:b].lower() if kind in (0, 1) else _digits(text[a:b]))[:_NEAR], "patterns": _patterns(text, a, b)}
-                for kind, a, b, sure in spans
+                {"kinds": kinds, "start": a, "end": b, "strict": sure, "value": (text[a:b].lower() if kinds in ([0], [1]) else _digits(text[a:b]))[:_NEAR], "patterns": _patterns(text, a, b)}
+                for kinds, a, b, sure in spans
             ])
             size += len(spans)
             if size >= _SLOTS or at == len(batch) - 1:
@@ -134,22 +135,24 @@ def _find_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _known_values(slots: DataFrame, folder: str, min_known: int, confidence: float, rounds: int) -> DataFrame:
-    """(kind, value) of what good patterns make known; see the head of this module."""
-    pairs = slots.select(F.explode("patterns").alias("pattern"), "kind", "value", "strict").groupBy("pattern", "kind", "value")
-    edges = materialize(pairs.agg(F.max("strict").cast("double").alias("known")), f"{folder}/graph-0")
+    """(value, kind) of what good patterns make known; see the head of this module."""
+    pairs = slots.select(F.explode("patterns").alias("pattern"), "value", "kinds", "strict").groupBy("pattern", "value", "kinds", "strict").agg(
+        F.max(F.when(F.col("strict"), F.col("kinds")[0])).alias("kind")
+    )
+    edges = materialize(pairs.withColumn("sure", F.col("strict").cast("double")), f"{folder}/graph-0")
     total = edges.count()
     for number in range(1, rounds + 1):
-        by_kind = [F.sum(F.when(F.col("kind") == k, F.col("known")).otherwise(0.0)) for k in range(len(KINDS))]
-        rated = edges.groupBy("pattern").agg(F.count("*").alias("size"), F.array(*by_kind).alias("sums"))
-        most = F.array_max("sums")
-        rated = rated.select("pattern", "size", (F.array_position("sums", most) - 1).alias("best"), most.alias("most"))
-        good = rated.where((F.col("most") >= min_known) & (F.col("most") >= confidence * F.col("size")))
-        open_edges = edges.where("known = 0 and kind is not null")
-        met = join_groups(open_edges, good, "pattern", "size", total).where("kind = best")
-        raised = met.groupBy("kind", "value").agg(F.max(F.col("most") / F.col("size")).alias("raised"))
-        edges = edges.join(raised, ["kind", "value"], "left").select("pattern", "kind", "value", F.greatest("known", F.coalesce("raised", F.lit(0.0))).alias("known"))
+        by_kind = F.array(*(F.sum(F.when(F.col("kind") == k, F.col("sure")).otherwise(0.0)) for k in range(len(KINDS))))
+        rated = edges.groupBy("pattern").agg(F.count("*").alias("size"), by_kind.alias("sums"))
+        rated = rated.withColumn("most", F.array_max("sums")).withColumn("best", (F.array_position("sums", F.col("most")) - 1).cast("int"))
+        good = rated.where((F.col("most") >= min_known) & (F.col("most") >= confidence * F.col("size"))).drop("sums")
+        met = join_groups(edges.where("kind is null"), good, "pattern", "size", total).where(F.array_contains("kinds", F.col("best")))
+        found = met.groupBy("value", "kinds").agg(F.max(F.struct((F.col("most") / F.col("size")).alias("sure"), "best")).alias("found"))
+        edges = edges.join(found.withColumn("strict", F.lit(False)), ["value", "kinds", "strict"], "left").select(
+            "pattern", "value", "kinds", "strict", F.coalesce("kind", "found.best").alias("kind"), F.greatest("sure", "found.sure").alias("sure")
+        )
         edges = materialize(edges, f"{folder}/graph-{number}")
-    return edges.where("known > 0").select("kind", "value").distinct()
+    return edges.where("not strict and kind is not null").select("value", "kinds", "kind").distinct()
 
 
 def find_identifiers(
@@ -173,9 +176,9 @@ def find_identifiers(
         found = materialize(found.withColumn("number", F.monotonically_increasing_id()), f"{folder}/slots")
         slots = found.select("number", F.inline("slots"))
         known = materialize(_known_values(slots, folder, min_known, confidence, rounds), f"{folder}/known")
-    more = slots.where("not strict and kind is not null").join(known, ["kind", "value"], "left_semi")
+    more = slots.where("not strict").join(known, ["value", "kinds"])
     added = more.groupBy("number").agg(F.collect_list(F.struct("kind", "start", "end", "strict")).alias("added"))
-    strict = F.transform(F.filter("slots", lambda s: s.strict), lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"), s.strict.alias("strict")))
+    strict = F.transform(F.filter("slots", lambda s: s.strict), lambda s: F.struct(s.kinds[0].alias("kind"), s.start.alias("start"), s.end.alias("end"), s.strict.alias("strict")))
     spans = F.array_sort(F.concat(strict, F.coalesce("added", F.array().cast("array<struct<kind:int,start:int,end:int,strict:boolean>>"))))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(spans, lambda s: F.struct(names[s.kind].alias("kind"), s.start.alias("start"), s.end.alias("end"), s.strict.alias("strict")))

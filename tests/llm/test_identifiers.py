@@ -42,12 +42,16 @@ def test_long_texts_without_blanks_take_linear_time():
         _loose_spans(part * 500_000, strict_spans(part * 500_000))
 
 
+UNSEEN = [("phone", "555 123 456"), ("email", "ann at mail dot example"), ("email", "bob [at] mail.example")]
+
+
 def made_up_documents():
     rng = random.Random(3)
     number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
     texts = [f"please call +{number(11)} soon" for _ in range(30)]
     texts += [f"the {x} is" for _ in range(20) for x in (f"+{number(11)}", f"{number(2)}.1.2.3", number(8), number(4))]
-    return texts + ["please call 555 123 456 soon", "he said 555 123 456 again", "the 87654321 is", "year 2024", "nothing", "", None]
+    texts += [f"write to {number(5)}@mail.example or" for _ in range(20)]
+    return texts + ["write to ann at mail dot example or", "write to bob [at] mail.example or", "we met at noon.Then", "please call 555 123 456 soon", "he said 555 123 456 again", "the 87654321 is", "year 2024", "nothing", "", None]
 
 
 def test_context_finds_what_form_does_not(spark):
@@ -59,7 +63,7 @@ def test_context_finds_what_form_does_not(spark):
         strict = [(KINDS.index(s.kind), s.start, s.end) for s in found[n] if s.strict]
         assert strict == plain(text or "")
         more = [(s.kind, text[s.start : s.end]) for s in found[n] if not s.strict]
-        assert more == ([("phone", "555 123 456")] if "555 123 456" in (text or "") else [])
+        assert more == [(kind, value) for kind, value in UNSEEN if value in (text or "")]
 
 
 def test_rows_without_id_and_empty_table(spark):
