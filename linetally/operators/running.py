@@ -99,6 +99,23 @@ def running_total(
     )
 
 
+def running_max(
+    df: DataFrame, order: Sequence[ColumnOrName], value: str, out: str, chunk: str = "chunk", before: Column | None = None
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` of all rows at or before this one in ``order``, nulls left aside.
+
+    ``df`` must carry a chunk column from :func:`order_ranges`. Each chunk is scanned by itself; the
+    greatest values of the chunks before it, one row per chunk, are broadcast. ``before`` is a value from
+    before the first row.
+    """
+    here = Window.partitionBy(chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(chunk).agg(F.max(value).alias("_max"))
+    starts = chunks.select(chunk, F.max("_max").over(earlier).alias("_before"))
+    parts = [F.max(value).over(here), F.col("_before"), F.lit(None) if before is None else before]
+    return df.join(F.broadcast(starts), chunk).withColumn(out, F.greatest(*parts)).drop("_before")
+
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from linetally.functions import space_tokens
 from linetally.operators import explode_tokens
+from linetally.session import new_work_dir
 from linetally.sources import read_table, text_file_lines, unreadable_files
+from linetally.sources.streams import table_stream_location
+from linetally.streaming.file_changes import file_change_stream
+from linetally.streaming.jobs import JobPaths
 
 _FILE_LINES_CTE = r"""
 WITH f AS (
@@ -95,6 +99,30 @@ def latest_file_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_count_changelog_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every change of a word's total that a new file version causes, read as a stream of landed versions."""
+    paths = JobPaths(work_dir or new_work_dir(spark, "file-changes"))
+    return file_change_stream(spark, table_stream_location(spark, data_dir, "text_files"), paths, max_files_per_trigger)
+
+
+FILE_COUNT_CHANGELOG_SQL = _FILE_LINES_CTE + """
+, toks AS (
+  SELECT file_id, CASE WHEN regexp_replace(line, ' +$', '') = '' AND line <> '' THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS t
+  FROM lines),
+words AS (SELECT file_id, word, count(*) AS n FROM (SELECT file_id, unnest(t) AS word FROM toks) GROUP BY ALL),
+replaced AS (SELECT file_id, lead(file_id) OVER (PARTITION BY path ORDER BY modified_at, file_id) AS by_id FROM text_files),
+changes AS (
+  SELECT file_id, word, sum(n) AS change FROM (
+    SELECT file_id, word, n FROM words
+    UNION ALL SELECT by_id, word, -n FROM words JOIN replaced USING (file_id) WHERE by_id IS NOT NULL)
+  GROUP BY ALL HAVING sum(n) <> 0)
+SELECT file_id, path, word, change::BIGINT AS change,
+       (sum(change) OVER (PARTITION BY word ORDER BY modified_at, file_id))::BIGINT AS total
+FROM changes JOIN text_files USING (file_id)
+"""
 
 UNREADABLE_TEXT_FILES_SQL = """
 SELECT file_id, path, modified_at FROM text_files WHERE content IS NULL

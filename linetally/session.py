@@ -37,6 +37,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder on any Hadoop file system. Only for folders that the caller made itself in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def default_chunks(spark: SparkSession) -> int:
     """Number of order-key ranges used by skew-safe running aggregates.
 

@@ -8,28 +8,31 @@ from pyspark.sql import functions as F
 from linetally.sources.tables import SCHEMAS
 
 
-def line_stream(
-    spark: SparkSession,
-    source_dir: str,
-    file_glob: str = "line_feed.parquet",
-    max_files_per_trigger: int | None = None,
+def table_stream(
+    spark: SparkSession, name: str, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the feed table's rows as files land in ``source_dir``.
+    """Stream the rows of table ``name`` as Parquet files land in ``source_dir``.
 
     The schema is declared, never inferred. ``file_glob`` selects the files that belong to the
-    feed (the folder may hold other tables); a file source takes the oldest files first, so
-    files should land in arrival order. ``max_files_per_trigger`` bounds each micro-batch.
+    table (the folder may hold others); a file source takes the oldest files first, so files
+    should land in the order of the stream. ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS["line_feed"])
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
+def line_stream(
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str = "line_feed.parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the lines of the feed; see :func:`table_stream`."""
+    return table_stream(spark, "line_feed", source_dir, file_glob, max_files_per_trigger)
+
+
 def message_stream(
     spark: SparkSession,
     source_dir: str,
@@ -41,14 +44,7 @@ def message_stream(
     A live deployment reads the same record shape from a broker with
     ``spark.readStream.format("kafka")``; the decoding and counting downstream are unchanged.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS["feed_messages"])
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return table_stream(spark, "feed_messages", source_dir, file_glob, max_files_per_trigger)
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int, channel: str = "socket") -> DataFrame:

@@ -127,13 +127,14 @@ def feed_line_stream(spark: SparkSession, source: tuple[str, str], max_files_per
     return dedupe_stream(line_stream(spark, source[0], source[1], max_files_per_trigger), ["line_id"])
 
 
-def _new_lines(batch: DataFrame, batch_id: int, paths: JobPaths) -> DataFrame:
+def new_lines(batch: DataFrame, batch_id: int, paths: JobPaths) -> DataFrame:
+    """The lines that no earlier micro-batch had, with ``chunk``, their range of stream order."""
     return new_rows(batch, batch_id, ["line_id"], LINE_ORDER, default_chunks(batch.sparkSession), paths.sub("lines"))
 
 
 def _new_tokens(batch: DataFrame, batch_id: int, paths: JobPaths, tokenizer: str, ignore_case: bool) -> DataFrame:
     """Tokens of the batch's new lines with ``chunk`` and ``word_key``, the word as it is counted."""
-    tokens = explode_tokens(_new_lines(batch, batch_id, paths), TOKENIZERS[tokenizer]("line"), ["line_id", "arrived_at", "chunk"])
+    tokens = explode_tokens(new_lines(batch, batch_id, paths), TOKENIZERS[tokenizer]("line"), ["line_id", "arrived_at", "chunk"])
     return tokens.withColumn("word_key", word_key("word") if ignore_case else F.col("word"))
 
 
@@ -255,7 +256,7 @@ def stop_point_stream(
         if marker_exists(spark, paths.marker):
             return
         folder = batch_folder(paths.rows, batch_id)
-        find_stop(_new_lines(batch, batch_id, paths)).write.mode("overwrite").parquet(folder)
+        find_stop(new_lines(batch, batch_id, paths)).write.mode("overwrite").parquet(folder)
         stop = spark.read.parquet(folder).filter("stop_line_id IS NOT NULL")
         if not stop.isEmpty():
             stop.select("stop_line_id", "stop_pos", "stop_word").write.mode("overwrite").parquet(paths.marker)
@@ -388,7 +389,7 @@ def sequenced_line_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = read_rows(spark, progress, "batch_id BIGINT, lines BIGINT").filter(F.col("batch_id") < batch_id)
         offset = earlier.select(F.coalesce(F.sum("lines"), F.lit(0))).collect()[0][0]
-        numbered = running_total(_new_lines(batch, batch_id, paths), [], LINE_ORDER, out="seq").withColumn("seq", F.col("seq") + F.lit(offset))
+        numbered = running_total(new_lines(batch, batch_id, paths), [], LINE_ORDER, out="seq").withColumn("seq", F.col("seq") + F.lit(offset))
         out = batch_folder(paths.rows, batch_id)
         numbered.select("line_id", "channel", "sent_at", "arrived_at", "line", "seq").write.mode("overwrite").parquet(
             out
@@ -401,63 +402,3 @@ def sequenced_line_stream(
     lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
     run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return read_rows(spark, paths.rows, LINE_ROWS)
-
-
-# --- tumbling windows ----------------------------------------------------------------------------
-
-WINDOW_ROWS = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, count BIGINT"
-
-
-def window_counts(lines: DataFrame, width: str) -> DataFrame:
-    """Space tokens of ``lines`` per (tumbling window of arrived_at, exact word), aligned to the epoch."""
-    tokens = explode_tokens(lines, space_tokens("line"), ["arrived_at"])
-    counts = tokens.groupBy(F.window("arrived_at", width), "word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "count")
-
-
-def tumbling_count_stream(
-    spark: SparkSession,
-    source: tuple[str, str],
-    paths: JobPaths,
-    width: str = "5 seconds",
-    delay: str = "1 minute",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Count each exact space token per tumbling window of arrival time; each window is written once.
-
-    A window is written by the first micro-batch after which the newest arrival is more than
-    ``delay`` past it. A line that comes after its window was written goes to the ``late`` folder.
-    Windows still open when a bounded input has run out are closed in the returned rows.
-    """
-    progress, lines_folder = paths.sub("progress"), paths.sub("lines")
-
-    def closed_by(batch_id: int) -> tuple[int, int]:
-        """Newest arrival, and the time up to which windows are closed, in microseconds."""
-        found = spark.read.parquet(batch_folder(progress, batch_id)).first() if batch_id >= 0 else None
-        return (found["newest"], found["closed"]) if found else (-(2**62), -(2**62))
-
-    def between(lines: DataFrame, low: int, high: int | None = None) -> DataFrame:
-        at = F.unix_micros("arrived_at")
-        return lines.filter(at >= low) if high is None else lines.filter((at >= low) & (at < high))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = _new_lines(batch, batch_id, paths)
-        newest, closed = closed_by(batch_id - 1)
-        newest = max(newest, lines.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or newest)
-        between(lines, -(2**63), closed).write.mode("overwrite").parquet(batch_folder(paths.sub("late"), batch_id))
-        now = closed
-        if newest > -(2**62):
-            moment = spark.range(1).select((F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {delay}")).alias("at"))
-            now = max(closed, moment.select(F.unix_micros(F.window("at", width)["start"])).first()[0])
-        ready = between(spark.read.parquet(lines_folder).filter(F.col("batch") <= batch_id), closed, now)
-        window_counts(ready, width).write.mode("overwrite").parquet(batch_folder(paths.rows, batch_id))
-        state = spark.createDataFrame([(batch_id, newest, now)], "batch_id BIGINT, newest BIGINT, closed BIGINT")
-        state.write.mode("overwrite").parquet(batch_folder(progress, batch_id))
-
-    stream = line_stream(spark, source[0], source[1], max_files_per_trigger)
-    run_until_done(stream.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
-    written = read_rows(spark, paths.rows, WINDOW_ROWS)
-    last = read_rows(spark, progress, "batch_id BIGINT, newest BIGINT, closed BIGINT").agg(F.max("closed")).first()[0]
-    if last is None:
-        return written
-    return written.unionByName(window_counts(between(spark.read.parquet(lines_folder), last), width))

@@ -13,7 +13,7 @@ from linetally.plans.sql_views import define_word_view, first_word_query, regist
 from linetally.session import new_work_dir
 from linetally.sinks.csv_table import append_stream_to_table, create_csv_table, insert_rows
 from linetally.sources.tables import SCHEMAS
-from linetally.streaming import jobs
+from linetally.streaming import jobs, windows
 from linetally.streaming.jobs import JobPaths
 
 
@@ -65,9 +65,9 @@ def test_windows_close_once_and_late_lines_are_kept(spark):
     one = [(i, "ch", None, at(s), "x") for i, s in enumerate([0, 4, 5, 300])]
     paths, source = JobPaths(f"{root}/job"), (f"{root}/in", "*.parquet")
     land(spark, f"{root}/in", one, 1)
-    jobs.tumbling_count_stream(spark, source, paths)
+    windows.tumbling_count_stream(spark, source, paths)
     land(spark, f"{root}/in", [(9, "ch", None, at(1), "x"), (10, "ch", None, at(301), "x")], 1)
-    got = jobs.tumbling_count_stream(spark, source, paths).select(F.unix_seconds("window_start") - int(at(0).timestamp()), "count").collect()
+    got = windows.tumbling_count_stream(spark, source, paths).select(F.unix_seconds("window_start") - int(at(0).timestamp()), "count").collect()
     assert sorted(tuple(r) for r in got) == [(0, 2), (5, 1), (300, 2)]
     late = spark.read.option("recursiveFileLookup", "true").parquet(paths.sub("late")).collect()
     assert [r.line_id for r in late] == [9]
