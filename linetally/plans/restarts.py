@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from linetally.plans.feed import duck_lower
 from linetally.plans.running import WHITESPACE_TOKENS_CTE
-from linetally.plans.sql_views import define_word_view, first_word_query, register_stream_view
+from linetally.plans.sql_views import first_words
 from linetally.session import new_work_dir
 from linetally.sinks.csv_table import append_stream_to_table, create_csv_table, read_csv_table
-from linetally.sources import read_table
+from linetally.sources import line_stream, read_table
 from linetally.streaming import jobs as stream_jobs
-from linetally.streaming.jobs import JobPaths, feed_line_stream
+from linetally.streaming.jobs import JobPaths, new_lines
 
 CUTOFF = "2026-03-05 00:00:00+00:00"
 
@@ -51,14 +51,11 @@ def sink_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-word rows appended to an existing CSV table by a stream that stops and restarts."""
     paths = JobPaths(new_work_dir(spark, "insert-stream"))
     stage = paths.sub("landing")
-    suffix = uuid.uuid4().hex[:8]
-    table = f"first_words_{suffix}"
+    table = f"first_words_{uuid.uuid4().hex[:8]}"
     create_csv_table(spark, table, paths.sub("table"))
     for part in (1, 2):
         _stage(spark, data_dir, stage, part)
-        source_view, view = f"InputTable_{suffix}_{part}", f"word_{suffix}_{part}"
-        register_stream_view(feed_line_stream(spark, (stage, "*.parquet")), source_view)
-        define_word_view(spark, source_view, view)
-        append_stream_to_table(first_word_query(spark, view), table, paths.checkpoint)
+        lines = line_stream(spark, stage, "*.parquet")
+        append_stream_to_table(lines, table, paths.checkpoint, lambda batch, batch_id: first_words(new_lines(batch, batch_id, paths)))
     return read_csv_table(spark, table)
 

@@ -13,7 +13,7 @@ from linetally.session import new_work_dir
 from linetally.sinks.csv_table import CSV_OPTIONS, create_csv_table, read_csv_table
 from linetally.sources.streams import table_stream_location
 from linetally.streaming.jobs import JobPaths, feed_line_stream, read_rows
-from linetally.streaming.runner import batch_folder, run_until_done, write_batch_outputs
+from linetally.streaming.runner import batch_folder, run_until_done, state_on_disk, write_batch_outputs
 
 FIRST_WORD_ROWS_SQL = """
 WITH lines AS (SELECT line_id, any_value(line) AS line FROM line_feed GROUP BY line_id)
@@ -48,9 +48,9 @@ def first_word_query(spark: SparkSession, view: str = "word") -> DataFrame:
 
 
 def _run_to_parquet(df: DataFrame, paths: JobPaths) -> None:
-    run_until_done(
-        df.writeStream.format("parquet").option("path", paths.rows).option("checkpointLocation", paths.checkpoint)
-    )
+    writer = df.writeStream.format("parquet").option("path", paths.rows)
+    with state_on_disk(df.sparkSession):
+        run_until_done(writer.option("checkpointLocation", paths.checkpoint))
 
 
 def sql_stream_view(
@@ -103,17 +103,14 @@ def first_word_sql_job(
     def append_csv(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(location, batch_id))
 
-    run_until_done(
-        rows.writeStream.foreachBatch(write_batch_outputs(paths.rows, ["word", "counted"], [append_csv])).option(
-            "checkpointLocation", paths.checkpoint
-        )
-    )
+    writer = rows.writeStream.foreachBatch(write_batch_outputs(paths.rows, ["word", "counted"], [append_csv]))
+    with state_on_disk(spark):
+        run_until_done(writer.option("checkpointLocation", paths.checkpoint))
     return read_rows(spark, paths.rows, "word STRING, counted BIGINT")
 
 
-def first_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(word, counted = 1) per distinct line, in batch."""
-    lines = feed_lines(spark, data_dir).select("line")
+def first_words(lines: DataFrame) -> DataFrame:
+    """(word, counted = 1) per line."""
     return lines.select(first_word_upper("line").alias("word"), F.lit(1).cast("long").alias("counted"))
 
 
@@ -122,5 +119,5 @@ def sink_csv_table(spark: SparkSession, data_dir: str, table: str | None = None,
     folder = work_dir or new_work_dir(spark, "csv-table")
     table = table or f"first_words_{uuid.uuid4().hex[:8]}"
     create_csv_table(spark, table, f"{folder}/table")
-    first_word_rows(spark, data_dir).write.insertInto(table)
+    first_words(feed_lines(spark, data_dir)).write.insertInto(table)
     return read_csv_table(spark, table)

@@ -57,15 +57,10 @@ def default_chunks(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Within it, each finished action gives up its shuffle files at once.
-
-    For steps whose result is a written table: nothing reads their shuffles again, and left alone
-    they would fill the executors' disks until the driver happens to collect garbage.
-    """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within it, the session setting ``name`` is ``value``; queries that start keep it."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
@@ -73,3 +68,14 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within it, each finished action gives up its shuffle files at once.
+
+    For steps whose result is a written table: nothing reads their shuffles again, and left alone
+    they would fill the executors' disks until the driver happens to collect garbage.
+    """
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield

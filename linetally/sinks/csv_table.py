@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +51,13 @@ def read_csv_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def append_stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> None:
+def append_stream_to_table(
+    stream: DataFrame, table: str, checkpoint: str, rows: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch
+) -> None:
     """Append a streaming query's rows to an existing CSV table, by position, until its input ends.
 
+    ``rows`` turns a micro-batch and its number into what is appended, for steps that a batch can do
+    without state, such as leaving out lines that an earlier batch had.
     Columns are cast to the table's types (an INT count is widened to BIGINT). Each micro-batch fills
     a folder of its own in the table, named after ``checkpoint`` and the batch, which a retry
     replaces. Rows of the table, and of other streams into it, stay. A restart from the same
@@ -64,7 +69,7 @@ def append_stream_to_table(stream: DataFrame, table: str, checkpoint: str) -> No
     name = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        positional = batch.toDF(*target.columns)
+        positional = rows(batch, batch_id).toDF(*target.columns)
         cast = positional.select(*[positional[c].cast(target.schema[c].dataType).alias(c) for c in target.columns])
         cast.write.mode("overwrite").options(**CSV_OPTIONS).csv(batch_folder(f"{location}/stream-{name}", batch_id))
 

@@ -8,23 +8,35 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.operators import order_ranges
+from linetally.session import setting
 
 
 def dedupe_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeated deliveries of a record from a stream that stays a stream, as SQL views need.
 
-    No row is ever too late to count, so the state grows with the number of keys. Jobs that handle
-    micro-batches themselves use :func:`new_rows`, which keeps no such state.
+    No row is ever too late to count, so the state grows with the number of keys; start such a query
+    within :func:`state_on_disk`. Jobs that handle micro-batches themselves use :func:`new_rows`,
+    which keeps no such state.
     """
     return stream.dropDuplicates(list(keys))
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that start within it keep their state in RocksDB on local disks instead of the executors' heap.
+
+    The state is saved with the checkpoint, so a lost executor's part is restored from there.
+    """
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+
+
 def new_rows(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str], chunks: int, folder: str) -> DataFrame:
     """The micro-batch's rows that no earlier batch had, each once, written to this batch's folder.
 

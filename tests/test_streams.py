@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linetally.plans.sql_views import define_word_view, first_word_query, register_stream_view
+from linetally.plans.sql_views import define_word_view, first_word_query, register_stream_view, sql_stream_view
 from linetally.session import new_work_dir
 from linetally.sinks.csv_table import append_stream_to_table, create_csv_table, insert_rows
 from linetally.sources.tables import SCHEMAS
@@ -87,6 +87,14 @@ def test_a_stream_appends_to_a_table_that_has_rows(spark):
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("NEW0", 1), ("NEW1", 1), ("OLD", 7)]
 
 
+def test_state_of_sql_views_is_kept_on_disk(spark):
+    root = new_work_dir(spark, "stream-test").removeprefix("file:")
+    land(spark, f"{root}/line_feed.parquet", lines(20), 1)
+    assert sql_stream_view(spark, root, f"view_{root[-8:]}", f"{root}/job").count() == 20
+    with open(f"{root}/job/checkpoint/offsets/0") as file:
+        assert "RocksDBStateStoreProvider" in file.read()
+
+
 def test_long_blanks_and_words_take_one_pass(spark):
     from linetally.functions import java_string_hash, whitespace_tokens
 
