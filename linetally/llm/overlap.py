@@ -29,6 +29,8 @@ from linetally.session import new_work_dir, shuffles_released
 
 #: Documents, and n-grams, that one block of the product holds at most.
 BLOCK_DOCS, BLOCK_GRAMS = 1024, 2_000_000
+#: Up to this many documents of candidate groups are sent to every task as a list of ids, about 60 MB.
+FEW_MEMBERS = 2_000_000
 #: An n-gram in more documents of a block than this is multiplied as a dense column.
 _DENSE = 48
 #: Sets of up to this many n-grams meet by their lowest n-grams; they are too small to be cut in parts.
@@ -59,13 +61,14 @@ class _Sizes:
         return np.searchsorted(self.upper, sizes), bound + 1 + spare, spare
 
 
-def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(point, guest, row of the set): any two linked sets have a point in common that one is at home at.
+def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """(point, row of the set): any two linked sets have a point in common that one is at home at.
 
     A set is at home in its own size class and a guest in the next. Two guests need not meet, since
     they do so at home. Sets meet by the parts of their n-grams. Parts of fewer than two n-grams say
     little and are left out. Sets with more of those than there are parts to spare, and small sets,
-    meet by their lowest n-grams as well: two linked sets share one of them.
+    meet by their lowest n-grams as well: two linked sets share one of them. The lowest bit of a point is
+    set for guests.
     """
     own, parts_of, spare_of = classes.of(sizes)
     last_small = int(np.searchsorted(classes.upper, _SMALL))
@@ -73,7 +76,7 @@ def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes)
     place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     lowest = place < (sizes + 1 + -sizes * classes.share.numerator // classes.share.denominator)[rows]
     low = lowest & (own <= last_small)[rows]
-    out = [(mixed(grams[low] * MULTIPLIERS[5]), np.zeros(int(low.sum()), bool), rows[low])]
+    out = [(mixed(grams[low] * MULTIPLIERS[5]) & ~np.uint64(1), rows[low])]
     for guest, kind in enumerate((own, own + 1)):
         big = kind[rows] > last_small
         if not big.any():
@@ -85,11 +88,11 @@ def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes)
         row = row[new]
         spot = kind[row].astype(np.uint64) * MULTIPLIERS[1] + part[new]
         names = mixed(np.add.reduceat(gram, new) * MULTIPLIERS[2] + spot)[strong]
-        out.append((names, np.full(len(names), bool(guest)), row[strong]))
+        out.append((names & ~np.uint64(1) | np.uint64(guest), row[strong]))
         weak = parts_of[kind] - np.bincount(row[strong], minlength=len(sets))
         low = lowest & ((weak > spare_of[kind]) & (kind > last_small))[rows]
         names = mixed(grams[low] * MULTIPLIERS[6] + kind[rows[low]].astype(np.uint64))
-        out.append((names, np.full(len(names), bool(guest)), rows[low]))
+        out.append((names & ~np.uint64(1) | np.uint64(guest), rows[low]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -123,8 +126,8 @@ def _points(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> I
         rows = sorted(first.values())
         for begin in range(0, len(rows), 500):
             some = rows[begin : begin + 500]
-            names, guest, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(guest), pa.array(docs[np.array(some)[owner]])], names=["point", "guest", "doc"])
+            names, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs[np.array(some)[owner]])], names=["point", "doc"])
 
 
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,13 +139,14 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        point, guest, doc = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        point, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         if last is not None:
-            point, guest, doc = (np.concatenate(([x], y)) for x, y in zip(last, (point, guest, doc)))
-        new = np.concatenate(([True], point[1:] != point[:-1]))
+            point, doc = (np.concatenate(([x], y)) for x, y in zip(last, (point, doc)))
+        guest = (point & 1).astype(bool)
+        new = np.concatenate(([True], point[1:] >> 1 != point[:-1] >> 1))
         heads = np.flatnonzero(new)
         head = heads[np.cumsum(new) - 1]
-        last = point[heads[-1]], guest[heads[-1]], doc[heads[-1]]
+        last = point[heads[-1]], doc[heads[-1]]
         tied = (doc != doc[head]) & ~guest[head]
         pairs = np.unique(np.stack((doc, doc[head]), 1)[tied], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -169,20 +173,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     sparse = (width > 1) & (width <= _DENSE)
     grams, rows = grams[sparse], rows[sparse]
     here, lag = np.arange(len(grams)), 1
-    pairs = []
+    above = np.zeros(count * count, np.int64)  # rows of an n-gram ascend, so only pairs above the diagonal occur
     while True:
         here = here[here + lag < len(grams)]
         here = here[grams[here] == grams[here + lag]]
         if not len(here):
             break
-        pairs.append(rows[here] * count + rows[here + lag])
+        above += np.bincount(rows[here] * count + rows[here + lag], minlength=count * count)
         lag += 1
-    if pairs:
-        codes, times = np.unique(np.concatenate(pairs), return_counts=True)
-        flat = total.reshape(-1)
-        flat[codes] += times
-        flat[codes % count * count + codes // count] += times
-    return total
+    above = above.reshape(count, count)
+    return total + above + above.T
 
 
 def _link(docs: np.ndarray, sets: list[np.ndarray], share: Fraction) -> pa.RecordBatch:
@@ -245,13 +245,16 @@ def overlap_groups(
     sets = spark.read.parquet(f"{folder}/sets")
     firsts = sets.where("size > 0").groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("size").alias("size"))
 
-    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, guest boolean, doc long")
+    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, doc long")
     near = components(
-        points.repartition("point").sortWithinPartitions("point", "guest", "doc").mapInArrow(_agreeing, "a long, b long")
+        points.repartition(F.shiftright("point", 1)).sortWithinPartitions("point", "doc").mapInArrow(_agreeing, "a long, b long")
     )
     with shuffles_released(spark):
         near.join(firsts.select(F.col("first").alias("node"), "size"), "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
+    total = members.count()
+    if total <= FEW_MEMBERS:  # then the texts of all other documents can stay where they are
+        texts = texts.join(F.broadcast(members.select(F.col("node").alias("doc"))), "doc", "left_semi")
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks"), F.count("*").alias("n")
     ).where("n > 1")
@@ -259,7 +262,7 @@ def overlap_groups(
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     cells = (
-        join_groups(members, blocks, "component", "n", members.count())
+        join_groups(members, blocks, "component", "n", total)
         .select("node", "component", own.alias("own"), other.alias("other"))
         .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
     )
