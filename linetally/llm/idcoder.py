@@ -20,7 +20,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 1024
+BLOCK = 256
 MAGIC = b"IDS3"
 _U = np.uint64
 _TOTAL = 1 << 24

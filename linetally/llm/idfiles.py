@@ -24,16 +24,20 @@ from linetally.llm import idcoder
 #: Ids in a chunk; the last document of a chunk may go beyond.
 CHUNK = 1 << 20
 #: Words kept in memory before starting afresh.
-_KEPT = 1_000_000
-_UNUSUAL = re.compile(r"\s\s|^\s|\s$")
+_KEPT = 400_000
+_UNUSUAL = re.compile(r"\s\s|^\s|\s$|\x00|<\|")
+#: A comma or full stop that does not follow a letter or digit, or that another mark follows.
+_ODD_STOP = re.compile(r"[,.](?:(?<![^\W_][,.])|[^\w\s]|_)")
 
 
 class WordCache:
     """Encodes with a byte-level BPE tokenizer, asking the library once for each word.
 
     Such a tokenizer parts text before every blank or line feed that stands alone between words, so
-    the words' ids can be put together. Words not met before go to the library in one string per text;
-    their ids come apart where a token begins with a blank. Texts with other blanks go there whole.
+    the words' ids can be put together. It also parts words from a comma or full stop after them, so most
+    words are learned only once; what begins with such a stop is marked by a zero character. Words not met
+    before go to the library in one string per text; their ids come apart where a token begins with a
+    blank. Texts with other blanks go there whole.
     """
 
     def __init__(self, definition: str):
@@ -47,9 +51,14 @@ class WordCache:
         self.words: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
+
+    def _learn(self, missing: set[str]) -> None:
+        stops = [word for word in missing if word[:1] == "\0"]
+        self.words.update((word, self.whole(word[1:])) for word in stops)
+        words = list(missing.difference(stops))
+        if not words:
+            return
         found = self.whole("".join([word if word[0] == "\n" else " " + word for word in words]))
         starts = (4 * np.flatnonzero(self.opens[np.frombuffer(found, np.uint32)])).tolist()
         for word, start, end in zip(words, starts, [*starts[1:], len(found)], strict=True):
@@ -57,13 +66,15 @@ class WordCache:
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
-        if _UNUSUAL.search(text) or "<|" in text or not text:
+        if _UNUSUAL.search(text) or not text:
             return self.whole(text)
+        if not _ODD_STOP.search(text):
+            text = text.replace(",", " \0,").replace(".", " \0.")
         first, *words = text.replace("\n", " \n").split(" ")
         if len(self.words) >= _KEPT:
             self.words.clear()
         if missing := set(words).difference(self.words):
-            self._learn(list(missing))
+            self._learn(missing)
         return self.whole(first) + b"".join(map(self.words.__getitem__, words))
 
 

@@ -179,7 +179,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         here = here[grams[here] == grams[here + lag]]
         if not len(here):
             break
-        above += np.bincount(rows[here] * count + rows[here + lag], minlength=count * count)
+        np.add.at(above, rows[here] * count + rows[here + lag], 1)
         lag += 1
     above = above.reshape(count, count)
     return total + above + above.T
