@@ -20,7 +20,7 @@ import zlib
 
 import numpy as np
 
-BLOCK = 256
+BLOCK = 512
 MAGIC = b"IDS3"
 _U = np.uint64
 _TOTAL = 1 << 24

@@ -11,7 +11,7 @@ Pieces never span a blank that follows another character, so words are encoded o
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -190,15 +190,7 @@ def _replaced(df: DataFrame, run, source: str, into: str, kind: str) -> DataFram
     return new.select(*(F.col(f"_row.`{c}`").alias(c) for c in rest), F.col("_new").alias(into))
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "ids", end: bool = True) -> DataFrame:
-    """Adds each text's ids as an array, closed by the model's end id unless ``end`` is false.
-
-    Only the calling program reads ``model_file``. A null text counts as empty. A column named like
-    ``into`` is replaced.
-    """
-    with open(model_file, "rb") as file:
-        model = file.read()
-
+def _encoder(model: bytes, end: bool) -> Callable[[pa.Array], pa.Array]:
     def run(column: pa.Array) -> pa.Array:
         own = codec(model)
         last = np.array([own.end] if end else [], np.int32).tobytes()
@@ -206,16 +198,46 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "id
         offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in parts])))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
-    return _replaced(docs.withColumn(text, F.col(text).cast("string")), run, text, into, "array<int>")
+    return run
+
+
+def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
+    def run(column: pa.Array) -> pa.Array:
+        numbers, sizes = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().fill_null(0).to_numpy()
+        return pa.array(codec(model).decode(numbers, np.concatenate(([0], np.cumsum(sizes)))), pa.string())
+
+    return run
+
+
+def _read(model_file: str) -> bytes:
+    with open(model_file, "rb") as file:
+        return file.read()
+
+
+def encode(docs: DataFrame, model_file: str, text: str = "text", into: str = "ids", end: bool = True) -> DataFrame:
+    """Adds each text's ids as an array, closed by the model's end id unless ``end`` is false.
+
+    Only the calling program reads ``model_file``. A null text counts as empty. A column named like
+    ``into`` is replaced.
+    """
+    rows = docs.withColumn(text, F.col(text).cast("string"))
+    return _replaced(rows, _encoder(_read(model_file), end), text, into, "array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """Adds the text of each array of ids; control ids are silent. Null reads as no ids."""
-    with open(model_file, "rb") as file:
-        model = file.read()
+    return _replaced(encoded, _decoder(_read(model_file)), ids, into, "string")
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Adds what :func:`encode` and then :func:`decode` give, in one pass with one Python worker per task."""
+    model = _read(model_file)
+    there, back = _encoder(model, True), _decoder(model)
 
     def run(column: pa.Array) -> pa.Array:
-        numbers, sizes = column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().fill_null(0).to_numpy()
-        return pa.array(codec(model).decode(numbers, np.concatenate(([0], np.cumsum(sizes)))), pa.string())
+        found = there(column)
+        return pa.StructArray.from_arrays([found, back(found)], names=["ids", "text"])
 
-    return _replaced(encoded, run, ids, into, "string")
+    rows = docs.withColumn(text, F.col(text).cast("string"))
+    both = _replaced(rows, run, text, "_pieces", "struct<ids: array<int>, text: string>")
+    return both.withColumns({ids: F.col("_pieces.ids"), decoded: F.col("_pieces.text")}).drop("_pieces")

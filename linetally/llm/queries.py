@@ -37,14 +37,13 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
-    decoded = pieces.decode(encoded, model)
-    return decoded.select(
+    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_and_decode(texts, vocabulary("piece_bpe_32k.model"))
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

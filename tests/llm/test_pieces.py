@@ -40,4 +40,7 @@ def test_columns_and_odd_rows(spark, library):
     for row in pieces.decode(encoded, MODEL, into="back").collect():
         assert row.ids == [*library.encode(row.text or ""), 2]
         assert row.back == library.decode(row.ids)
+    both = pieces.encode_and_decode(docs, MODEL, decoded="back")
+    assert both.columns == ["doc_id", "text", "ids", "back"]
+    assert all((row.ids, row.back) == ([*library.encode(row.text or ""), 2], library.decode(row.ids)) for row in both.collect())
     assert pieces.decode(pieces.encode(docs.limit(0), MODEL), MODEL).collect() == []
