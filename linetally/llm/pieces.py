@@ -25,7 +25,7 @@ from linetally.llm.buffers import ranges
 _BLANK = "▁"
 _WORDS = re.compile(" +[^ ]*")
 #: Words, and pairs of pieces, kept at most. Words not met again while as many others were are forgotten.
-_KEPT, _KEPT_PAIRS = 100_000, 400_000
+_KEPT, _KEPT_PAIRS = 250_000, 400_000
 
 
 class PieceCodec:
