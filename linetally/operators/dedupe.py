@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, for inputs whose rows that share a key are identical copies.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a key delivered very
-    many times is collapsed inside each map task before the shuffle and cannot overload a reducer.
+    Spark plans this as an aggregate with a map-side partial step (a sorting one if other columns are
+    strings), so a key delivered very many times is collapsed inside each map task before the
+    shuffle and cannot overload a reducer.
     """
     return df.dropDuplicates(list(keys))
 
