@@ -3,9 +3,10 @@
 Overlaps are the entries of a sparse product: the matrix of documents by n-grams times its own
 transpose. The product is taken in blocks that can hold a link at all:
 
-1. Sizes bound how far two linked sets can differ. With more parts of the n-gram space than that
-   bound, one part at least is the same in both. Documents that agree in no part never meet.
-2. Documents that agree are gathered into blocks of limited size. A larger group is dealt out as
+1. Sizes bound how many n-grams a set can have that a linked one lacks. With all n-grams in one order,
+   two linked sets share one of the first so many and one more. Rare n-grams come first, so documents
+   that only have a common passage in common never meet.
+2. Documents that meet are gathered into blocks of limited size. A larger group is dealt out as
    pairs of blocks.
 3. In a block, shared n-grams add up to overlap counts. Pairs below the bound set by their sizes go.
 
@@ -33,108 +34,85 @@ BLOCK_DOCS, BLOCK_GRAMS = 1024, 2_000_000
 FEW_MEMBERS = 2_000_000
 #: An n-gram in more documents of a block than this is multiplied as a dense column.
 _DENSE = 48
-#: Sets of up to this many n-grams meet by their lowest n-grams; they are too small to be cut in parts.
-_SMALL = 40
-
-
-class _Sizes:
-    """Size classes: linked sets lie in the same class or in neighbouring ones."""
-
-    def __init__(self, share: Fraction):
-        self.share = share
-        self.upper = np.zeros(1, np.int64)
-
-    def of(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The class of each size; the number of parts of every class, and how many are to spare.
-
-        Linked sets of a class differ in ``bound`` n-grams at most, so with ``bound + 1 + spare``
-        parts more than ``spare`` of them are the same in both.
-        """
-        most = int(sizes.max(initial=1))
-        upper = self.upper.tolist()
-        while len(upper) < 3 or upper[-2] < most:
-            upper.append(max(upper[-1] + 1, math.floor((upper[-1] + 1) / self.share)))
-        self.upper = np.array(upper)
-        bound = np.array([2 * top * (1 - self.share) // (1 + self.share) for top in upper], np.int64)
-        # The looser the links, the fewer n-grams a part holds, and the more parts are thin by chance.
-        spare = 4 + (bound * (3 - 3 * self.share)).astype(np.int64)
-        return np.searchsorted(self.upper, sizes), bound + 1 + spare, spare
-
-
-def _meeting_points(sets: list[np.ndarray], sizes: np.ndarray, classes: _Sizes) -> tuple[np.ndarray, np.ndarray]:
-    """(point, row of the set): any two linked sets have a point in common that one is at home at.
-
-    A set is at home in its own size class and a guest in the next. Two guests need not meet, since
-    they do so at home. Sets meet by the parts of their n-grams. Parts of fewer than two n-grams say
-    little and are left out. Sets with more of those than there are parts to spare, and small sets,
-    meet by their lowest n-grams as well: two linked sets share one of them. The lowest bit of a point is
-    set for guests.
-    """
-    own, parts_of, spare_of = classes.of(sizes)
-    last_small = int(np.searchsorted(classes.upper, _SMALL))
-    grams, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    lowest = place < (sizes + 1 + -sizes * classes.share.numerator // classes.share.denominator)[rows]
-    low = lowest & (own <= last_small)[rows]
-    out = [(mixed(grams[low] * MULTIPLIERS[5]) & ~np.uint64(1), rows[low])]
-    for guest, kind in enumerate((own, own + 1)):
-        big = kind[rows] > last_small
-        if not big.any():
-            continue
-        row, gram = rows[big], grams[big]
-        part = ((gram >> np.uint64(32)) * parts_of[kind][row].astype(np.uint64)) >> np.uint64(32)
-        new = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (row[1:] != row[:-1]))))
-        strong = np.diff(np.append(new, len(gram))) > 1
-        row = row[new]
-        spot = kind[row].astype(np.uint64) * MULTIPLIERS[1] + part[new]
-        names = mixed(np.add.reduceat(gram, new) * MULTIPLIERS[2] + spot)[strong]
-        out.append((names & ~np.uint64(1) | np.uint64(guest), row[strong]))
-        weak = parts_of[kind] - np.bincount(row[strong], minlength=len(sets))
-        low = lowest & ((weak > spare_of[kind]) & (kind > last_small))[rows]
-        names = mixed(grams[low] * MULTIPLIERS[6] + kind[rows[low]].astype(np.uint64))
-        out.append((names & ~np.uint64(1) | np.uint64(guest), rows[low]))
-    return tuple(np.concatenate(x) for x in zip(*out))
+#: N-grams are counted in buckets, to tell common from rare ones. The counts of one task take 8 MB.
+_BUCKETS, _SLICES, _TO_BUCKET = 1 << 21, 256, np.uint64(64 - 21)
+_LOW = np.uint64(2**56 - 1)
+
+
+def _name(grams: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell a set from others."""
+    sums = [np.add.reduce(x, dtype=np.uint64) for x in (grams * MULTIPLIERS[4], mixed(grams))]
+    return tuple(np.array(sums, np.uint64).view(np.int64).tolist())
+
+
+def _first_sets(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct sets of a batch, but for the empty one, each with its smallest document."""
+    docs = batch.column(0).to_numpy()
+    sets = shingle_sets(*text_bytes(batch.column(1)), words)
+    first: dict[tuple[int, int, int], int] = {}
+    for row in np.argsort(docs, kind="stable").tolist():
+        if len(sets[row]):
+            first.setdefault((len(sets[row]), *_name(sets[row])), row)
+    rows = sorted(first.values())
+    return docs[rows], [sets[i] for i in rows]
+
+
+def _count(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How often n-grams of each bucket occur, in slices of the buckets."""
+    counts = np.zeros(_BUCKETS, np.uint32)
+    for batch in batches:
+        for one in _first_sets(batch, words)[1]:
+            np.add.at(counts, one >> _TO_BUCKET, 1)
+    slices = [x.tobytes() for x in counts.reshape(_SLICES, -1)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(slices, pa.binary())], names=["slice", "counts"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The logarithm of each bucket's total, in eighths of a binary digit."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            totals.setdefault(part, np.zeros(_BUCKETS // _SLICES))[:] += np.frombuffer(counts.as_buffer(), np.uint32)
+    levels = [np.minimum(8 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(levels, pa.binary())], names=["slice", "levels"])
+
+
+def _frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """For each bucket of n-grams, how common they are in all texts: one byte each, whatever their number."""
+    counts = texts.mapInArrow(lambda x: _count(x, words), "slice int, counts binary")
+    levels = np.zeros((_SLICES, _BUCKETS // _SLICES), np.uint8)
+    for row in counts.repartition("slice").mapInArrow(_add_up, "slice int, levels binary").collect():
+        levels[row["slice"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(-1)
+
+
+def _points(batches: Iterator[pa.RecordBatch], words: int, share: Fraction, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest n-grams of each set, as many as a linked set can lack and one more."""
+    for batch in batches:
+        docs, sets = _first_sets(batch, words)
+        for begin in range(0, len(sets), 500):
+            rarest = []
+            for one in sets[begin : begin + 500]:
+                ranked = one & _LOW | levels[one >> _TO_BUCKET].astype(np.uint64) << np.uint64(56)
+                take = len(one) + 1 + -len(one) * share.numerator // share.denominator
+                rarest.append(np.partition(ranked, take - 1)[:take])
+            owner = np.repeat(docs[begin : begin + 500], [len(x) for x in rarest])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rarest).view(np.int64)), pa.array(owner)], names=["point", "doc"])
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Size and 128-bit name of each document's set."""
     for batch in batches:
         sets = shingle_sets(*text_bytes(batch.column(1)), words)
-        names = [
-            np.array([sum_(x * MULTIPLIERS[4]), sum_(mixed(x))], np.uint64).view(np.int64) for x in sets
-        ]
-        one, two = np.array(names, np.int64).reshape(-1, 2).T
+        one, two = np.array([_name(x) for x in sets], np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(one), pa.array(two)],
             names=["doc", "size", "one", "two"],
         )
 
 
-def sum_(values: np.ndarray) -> np.uint64:
-    return np.add.reduce(values, dtype=np.uint64)
-
-
-def _points(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) -> Iterator[pa.RecordBatch]:
-    classes = _Sizes(share)
-    for batch in batches:
-        docs = batch.column(0).to_numpy()
-        sets = shingle_sets(*text_bytes(batch.column(1)), words)
-        first: dict[bytes, int] = {}
-        for row in np.argsort(docs, kind="stable").tolist():  # copies within a batch would only agree with each other
-            if len(sets[row]):
-                first.setdefault(sets[row].tobytes() if len(sets[row]) < 64 else sets[row][:63].tobytes() + sum_(mixed(sets[row])).tobytes(), row)
-        rows = sorted(first.values())
-        for begin in range(0, len(rows), 500):
-            some = rows[begin : begin + 500]
-            names, owner = _meeting_points([sets[i] for i in some], np.array([len(sets[i]) for i in some]), classes)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(docs[np.array(some)[owner]])], names=["point", "doc"])
-
-
 def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties each document of a point to the first one there, if that one is at home.
-
-    Rows come sorted by point, with those at home first.
-    """
+    """Ties each document of a point to the first one there; rows come sorted by point."""
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -142,13 +120,11 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         point, doc = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         if last is not None:
             point, doc = (np.concatenate(([x], y)) for x, y in zip(last, (point, doc)))
-        guest = (point & 1).astype(bool)
-        new = np.concatenate(([True], point[1:] >> 1 != point[:-1] >> 1))
+        new = np.concatenate(([True], point[1:] != point[:-1]))
         heads = np.flatnonzero(new)
         head = heads[np.cumsum(new) - 1]
         last = point[heads[-1]], doc[heads[-1]]
-        tied = (doc != doc[head]) & ~guest[head]
-        pairs = np.unique(np.stack((doc, doc[head]), 1)[tied], axis=0)
+        pairs = np.unique(np.stack((doc, doc[head]), 1)[doc != doc[head]], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
@@ -225,6 +201,36 @@ def _multiply(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) ->
         yield _link(np.array(docs), sets, share)
 
 
+def _texts_of(texts: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """The texts of ``total`` members. If those are few, the texts of all others stay where they are."""
+    nodes = members.select(F.col("node").alias("doc"))
+    return texts.join(F.broadcast(nodes) if total <= FEW_MEMBERS else nodes, "doc", "left_semi")
+
+
+def _candidates(texts: DataFrame, words: int, share: Fraction) -> DataFrame:
+    """(node, component) of documents that may be linked; linked ones have the same component.
+
+    What is rare among all texts may be common in a large group of candidates, and the other way
+    round. So large groups are searched again by themselves, for as long as that halves them.
+    """
+    done, before = None, None
+    while True:
+        levels = _frequency_levels(texts, words)
+        points = texts.mapInArrow(lambda x, levels=levels: _points(x, words, share, levels), "point long, doc long")
+        by_point = points.repartition("point").sortWithinPartitions("point", "doc")
+        near = components(by_point.mapInArrow(_agreeing, "a long, b long"))
+        sizes = near.groupBy("component").agg(F.count("*").alias("n"))
+        sized = join_groups(near, sizes, "component", "n", near.count())
+        large = sized.where(F.col("n") > BLOCK_DOCS)
+        total = large.count()
+        last = not total or (before is not None and 2 * total > before)
+        now = near if last else sized.where(F.col("n") <= BLOCK_DOCS).select("node", "component")
+        done = now if done is None else done.unionByName(now)
+        if last:
+            return done
+        texts, before = _texts_of(texts, large, total), total
+
+
 def overlap_groups(
     docs: DataFrame, words: int = 5, share: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -245,16 +251,12 @@ def overlap_groups(
     sets = spark.read.parquet(f"{folder}/sets")
     firsts = sets.where("size > 0").groupBy("one", "two").agg(F.min("doc").alias("first"), F.max("size").alias("size"))
 
-    points = texts.mapInArrow(lambda x: _points(x, words, ratio), "point long, doc long")
-    near = components(
-        points.repartition(F.shiftright("point", 1)).sortWithinPartitions("point", "doc").mapInArrow(_agreeing, "a long, b long")
-    )
     with shuffles_released(spark):
+        near = _candidates(texts, words, ratio)
         near.join(firsts.select(F.col("first").alias("node"), "size"), "node").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     total = members.count()
-    if total <= FEW_MEMBERS:  # then the texts of all other documents can stay where they are
-        texts = texts.join(F.broadcast(members.select(F.col("node").alias("doc"))), "doc", "left_semi")
+    texts = _texts_of(texts, members, total)
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks"), F.count("*").alias("n")
     ).where("n > 1")
