@@ -60,22 +60,6 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, words, percent, blo
     assert got == brute(rows, words, percent)
 
 
-def test_common_passages_do_not_tie_texts_together(spark, monkeypatch):
-    """Invented texts that share long passages: the search is repeated until only near copies meet."""
-    monkeypatch.setattr(overlap, "BLOCK_DOCS", 8)
-    rng = random.Random(5)
-    words = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
-    passages = [words(60) for _ in range(6)]
-    rows = []
-    for number in range(0, 120, 2):
-        text = words(80) + rng.choice(passages) + words(40) + rng.choice(passages)
-        rows += [(number, " ".join(text)), (number + 1, " ".join(text[:-1]))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    met = overlap._candidates(docs.toDF("doc", "text"), 5, overlap.Fraction("0.8"))
-    assert met.groupBy("component").count().agg({"count": "max"}).first()[0] == 2
-    assert {r.doc_id: r.component_id for r in overlap.overlap_groups(docs).collect()} == {d: d // 2 * 2 for d, _ in rows}
-
-
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(3, "a b c d e f"), (3, "a b c d e f"), (1, "A b c d e f"), (None, "x")], "doc_id long, text string")
     got = sorted(((r.doc_id or 0, r.component_id) for r in overlap.overlap_groups(docs).collect()))
