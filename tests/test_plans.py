@@ -56,6 +56,8 @@ CASES = [
     ("messages", "message_quarantine", "QUARANTINED_MESSAGES_SQL"),
     ("files", "unreadable_text_files", "UNREADABLE_TEXT_FILES_SQL"),
     ("sql_views", "sink_csv_table", "SINK_CSV_TABLE_SQL"),
+    ("silences", "channel_silences_job", "CHANNEL_SILENCES_SQL"),
+    ("phrases", "feed_phrases_job", "FEED_PHRASES_SQL"),
 ]
 
 
