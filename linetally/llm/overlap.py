@@ -5,8 +5,8 @@ transpose. The product is taken in blocks that can hold a link at all:
 
 1. Sizes bound how far two linked sets can differ. With more parts of the n-gram space than that
    bound, one part at least is the same in both. Documents that agree in no part never meet.
-2. Documents that agree are gathered into blocks of limited size. A larger group is dealt out as
-   pairs of blocks.
+2. Documents that agree are gathered into blocks of limited size. A larger group is cut into bands by
+   the size of the sets, and only blocks of bands that a link can span are paired.
 3. In a block, shared n-grams add up to overlap counts. Pairs below the bound set by their sizes go.
 
 Equal sets are one row of the matrix from the start, so copies are never paired with each other.
@@ -31,6 +31,8 @@ from linetally.session import new_work_dir, shuffles_released
 BLOCK_DOCS, BLOCK_GRAMS = 1024, 2_000_000
 #: Up to this many documents of candidate groups are sent to every task as a list of ids, about 60 MB.
 FEW_MEMBERS = 2_000_000
+#: Bands of set sizes that a link spans at most. More of them pair fewer sets that are too unlike in size.
+_REACH = 3
 #: An n-gram in more documents of a block than this is multiplied as a dense column.
 _DENSE = 48
 #: Sets of up to this many n-grams meet by their lowest n-grams; they are too small to be cut in parts.
@@ -225,6 +227,31 @@ def _multiply(batches: Iterator[pa.RecordBatch], words: int, share: Fraction) ->
         yield _link(np.array(docs), sets, share)
 
 
+def _cells(members: DataFrame, share: Fraction, total: int) -> DataFrame:
+    """(node, cell): any two documents of a candidate group that can be linked by their sizes have a cell in common.
+
+    A group of one block is one cell. In a larger one each band of sizes has blocks of its own, and each
+    document goes to the pairs of its block with all blocks at most ``_REACH`` bands away.
+    """
+    width = max(-math.log(share), 1e-9) / _REACH * (1 + 1e-9)  # a little wider, so that rounding parts no link
+    members = members.withColumn("band", F.floor(F.log("size") / width))
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS))
+    slot = lambda block: F.shiftleft("band", 32) + block
+    bands = members.groupBy("component", "band").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    slots = F.flatten(F.collect_list(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), slot)))
+    single = (F.sum("n") <= BLOCK_DOCS) & (F.sum("size") <= BLOCK_GRAMS)
+    groups = bands.groupBy("component").agg(F.when(~single, slots).alias("slots"), F.sum("n").alias("n")).where("n > 1")
+    away = lambda s: F.abs(F.shiftright(s, 32) - F.col("band"))
+    own = F.filter("slots", lambda s: away(s) == 0)
+    own = F.get(own, F.pmod(F.xxhash64("node"), F.size(own)).cast("int"))
+    near = F.coalesce(F.filter("slots", lambda s: away(s) <= _REACH), F.array(F.lit(0).cast("long")))
+    return (
+        join_groups(members, groups, "component", "n", total)
+        .select("node", "component", F.coalesce(own, F.lit(0)).alias("own"), F.explode(near).alias("other"))
+        .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+    )
+
+
 def overlap_groups(
     docs: DataFrame, words: int = 5, share: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -255,17 +282,7 @@ def overlap_groups(
     total = members.count()
     if total <= FEW_MEMBERS:  # then the texts of all other documents can stay where they are
         texts = texts.join(F.broadcast(members.select(F.col("node").alias("doc"))), "doc", "left_semi")
-    blocks = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_GRAMS)).alias("blocks"), F.count("*").alias("n")
-    ).where("n > 1")
-    # A group of several blocks is multiplied as pairs of blocks: each document goes to every pair of its own.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    cells = (
-        join_groups(members, blocks, "component", "n", total)
-        .select("node", "component", own.alias("own"), other.alias("other"))
-        .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
-    )
+    cells = _cells(members, ratio, total)
     links = (
         cells.join(texts, F.col("node") == F.col("doc"))
         .select("cell", "doc", "text")

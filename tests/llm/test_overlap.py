@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -65,3 +66,16 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(((r.doc_id or 0, r.component_id) for r in overlap.overlap_groups(docs).collect()))
     assert got == [(0, -(2**63)), (1, 1), (3, 1), (3, 1)]
     assert overlap.overlap_groups(docs.limit(0)).collect() == []
+
+
+def test_sizes_that_allow_a_link_meet_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_DOCS", 3)
+    sizes = [*range(1, 130), 80, 80, 100, 100, 100, 100]
+    members = spark.createDataFrame([(i, 0, size) for i, size in enumerate(sizes)], "node long, component long, size long")
+    cells = {}
+    for row in overlap._cells(members, Fraction("0.8"), len(sizes)).collect():
+        cells.setdefault(row.node, set()).add(row.cell)
+    for a, one in enumerate(sizes):
+        for b, two in enumerate(sizes):
+            assert 10 * one < 8 * two or cells[a] & cells[b] or one > two
+    assert not cells[sizes.index(10)] & cells[sizes.index(100)]
