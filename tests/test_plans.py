@@ -58,6 +58,7 @@ CASES = [
     ("sql_views", "sink_csv_table", "SINK_CSV_TABLE_SQL"),
     ("silences", "channel_silences_job", "CHANNEL_SILENCES_SQL"),
     ("phrases", "feed_phrases_job", "FEED_PHRASES_SQL"),
+    ("archives", "feed_archive_job", "ARCHIVED_LINES_SQL"),
 ]
 
 
