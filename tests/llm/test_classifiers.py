@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linetally.llm import quality, toxicity
@@ -46,6 +47,12 @@ def test_held_out_accuracy(spark, kind, module):
     assert module.score(empty, module.train(empty, known)).collect() == []
 
 
+@pytest.mark.parametrize("text", ["a", "ok", "no!", "fine"])
+def test_texts_shorter_than_a_gram(text):
+    texts, labels = pa.array(["a plain line", text, "grublix again"]), np.array([0.0, 0, 1])
+    assert 0 <= toxicity.fit(texts, labels).predict(pa.array([text]))[0] <= 1
+
+
 def test_gradients_of_the_network():
     rng = np.random.default_rng(0)
     net = toxicity.Network()
