@@ -2,23 +2,25 @@
 
 score(c) = ln(lines_c / lines) + sum over the line's in-vocabulary tokens w of
 ln((n(c, w) + 1) / (N_c + V)). Splitting the log gives
-score(c) = prior(c) - m * ln(N_c + V) + sum_w k_w * ln(n(c, w) + 1), where m counts the line's
-in-vocabulary tokens and only (c, w) pairs seen in training add to the last sum. That last part
-is a sparse join of test tokens with the training counts; the dense part needs only the small
-per-class table, applied to every line as an array (its size is the number of channels).
+score(c) = prior(c) - m * ln(N_c + V) + sum_w ln(n(c, w) + 1), where m counts the line's
+in-vocabulary tokens. The word table has one row per word with a column for each channel, so a token
+meets one row however many channels use its word, and a line's sums need no row per channel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import whitespace_tokens, word_key
-from linetally.operators import explode_tokens
+from linetally.operators import explode_tokens, materialize
 from linetally.plans.feed import duck_lower, feed_lines
+from linetally.session import new_work_dir
 from linetally.sources import read_table
 
 TRAIN_BEFORE = "2026-03-07 00:00:00+00:00"
+#: At most this many words are broadcast: those that are frequent enough to overload a task.
+COMMON = 50_000
 
 
 def _features(lines: DataFrame) -> DataFrame:
@@ -27,58 +29,60 @@ def _features(lines: DataFrame) -> DataFrame:
     return toks.filter(F.col("word") != "").select("line_id", "channel", word_key("word").alias("w"))
 
 
-def train(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(class table: channel, prior, log_denominator; word table: w, channel, log_count)."""
+def train(lines: DataFrame) -> tuple[list[Row], DataFrame]:
+    """(classes: channel, prior, log_den; word table: w, n, and for class i the column ``c<i>``, ln(n(c, w) + 1)).
+
+    The classes are sorted by channel; there is one for each channel with lines.
+    """
+    spark = lines.sparkSession
     feats = _features(lines)
-    pairs = feats.groupBy("channel", "w").agg(F.count(F.lit(1)).alias("n"))
+    pairs = materialize(feats.groupBy("channel", "w").agg(F.count(F.lit(1)).alias("n")), new_work_dir(spark, "word-use"))
     vocab = pairs.select("w").distinct().select(F.count(F.lit(1))).scalar()
     per_class_tokens = pairs.groupBy("channel").agg(F.sum("n").alias("n_tokens"))
     per_class_lines = lines.groupBy("channel").agg(F.count(F.lit(1)).alias("n_lines"))
     all_lines = lines.select(F.count(F.lit(1))).scalar()
-    classes = per_class_lines.join(per_class_tokens, "channel", "left").select(
+    table = per_class_lines.join(per_class_tokens, "channel", "left").select(
         "channel",
         F.ln(F.col("n_lines") / all_lines).alias("prior"),
         F.ln(F.coalesce("n_tokens", F.lit(0)) + vocab).alias("log_den"),
     )
-    words = pairs.select("w", "channel", F.ln(F.col("n") + 1).alias("log_count"))
-    return classes, words
-
-
-def predict(lines: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
-    """Most likely channel per line: (line_id, channel, predicted), ties to the smallest name."""
-    feats = _features(lines).groupBy("line_id", "w").agg(F.count(F.lit(1)).alias("k"))
-    known = feats.join(words.select("w").distinct(), "w", "left_semi")
-    in_vocab = known.groupBy("line_id").agg(F.sum("k").alias("m"))
-    sparse = (
-        known.join(words, "w")
-        .groupBy("line_id", "channel")
-        .agg(F.sum(F.col("k") * F.col("log_count")).alias("s"))
-        .groupBy("line_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("channel", "s"))).alias("hits"))
-    )
-    # One array of (channel, prior, log_den) per class: bounded by the number of channels.
-    table = classes.agg(F.sort_array(F.collect_list(F.struct("channel", "prior", "log_den")))).scalar()
-    scored = (
-        lines.select("line_id", "channel")
-        .join(in_vocab, "line_id", "left")
-        .join(sparse, "line_id", "left")
-        .withColumn("m", F.coalesce("m", F.lit(0)))
-        .withColumn("_classes", table)
-        .withColumn(
-            "scores",
-            F.transform(
-                "_classes",
-                lambda c: F.struct(
-                    c["channel"].alias("channel"),
-                    (
-                        c["prior"]
-                        - F.col("m") * c["log_den"]
-                        + F.coalesce(F.col("hits")[c["channel"]], F.lit(0.0))
-                    ).alias("score"),
-                ),
-            ),
+    classes = sorted(table.collect(), key=lambda c: c.channel)  # one row per channel
+    own = [F.sum(F.when(F.col("channel") == c.channel, F.col("n"))) for c in classes]
+    logs = [F.ln(F.coalesce(n, F.lit(0)) + 1).alias(f"c{i}") for i, n in enumerate(own)]
+    return classes, pairs.groupBy("w").agg(F.sum("n").alias("n"), *logs)
+
+
+def predict(lines: DataFrame, classes: list[Row], words: DataFrame) -> DataFrame:
+    """Most likely channel per line: (line_id, channel, predicted), ties to the smallest name.
+
+    Words that make up more than a ``COMMON``-th of the training tokens are fewer than ``COMMON``. They are
+    broadcast, so the many tokens of a frequent word stay where they are; only tokens of rare words move.
+    """
+    if not classes:
+        return lines.select("line_id", "channel", F.lit(None).cast("string").alias("predicted"))
+    words = materialize(words, new_work_dir(lines.sparkSession, "word-table"))
+    is_common = F.col("n") * COMMON > words.select(F.sum("n")).scalar()
+    common, rare = F.broadcast(words.where(is_common)), words.where(~is_common)
+    tokens = _features(lines).select("line_id", "w")
+    scored = lines.select("line_id", "channel")
+    parts = {"common": tokens.join(common, "w"), "rare": tokens.join(common.select("w"), "w", "left_anti").join(rare, "w")}
+    for part, known in parts.items():
+        sums = [F.sum(f"c{i}").alias(f"{part}{i}") for i in range(len(classes))]
+        scored = scored.join(known.groupBy("line_id").agg(F.count(F.lit(1)).alias(f"{part}_m"), *sums), "line_id", "left")
+
+    def both(name: str) -> Column:
+        return F.coalesce(f"common{name}", F.lit(0)) + F.coalesce(f"rare{name}", F.lit(0))
+
+    scores = F.array(
+        *(
+            F.struct(
+                F.lit(c.channel).alias("channel"),
+                (F.lit(c.prior) - F.col("m") * F.lit(c.log_den) + both(str(i))).alias("score"),
+            )
+            for i, c in enumerate(classes)
         )
     )
+    scored = scored.withColumn("m", both("_m")).withColumn("scores", scores)
     best = F.array_max(F.transform("scores", lambda s: s["score"]))
     winner = F.array_min(F.filter("scores", lambda s: s["score"] == best))
     return scored.select("line_id", "channel", winner["channel"].alias("predicted"))
