@@ -3,7 +3,7 @@
 from linetally.operators.cutoff import first_match, first_match_per_group
 from linetally.operators.dedupe import distinct_by, with_copies
 from linetally.operators.ranking import top_k, top_k_per_group
-from linetally.operators.running import dense_sequence, materialize, order_ranges, running_max, running_total
+from linetally.operators.running import dense_sequence, materialize, order_ranges, running_max, running_total, running_word_count
 from linetally.operators.sketches import (
     distinct_estimate,
     distinct_sketches,
@@ -28,6 +28,7 @@ __all__ = [
     "rank_quantiles",
     "running_max",
     "running_total",
+    "running_word_count",
     "top_k",
     "top_k_per_group",
     "with_copies",

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions import first_word_upper as first_word_upper_col
-from linetally.functions import word_key
-from linetally.operators import first_match_per_group, order_ranges, running_total
+from linetally.functions import whitespace_tokens, word_key
+from linetally.operators import first_match_per_group, order_ranges, running_total, running_word_count
 from linetally.plans.feed import (
     LINE_ORDER,
     TOKEN_ORDER,
@@ -21,6 +21,7 @@ from linetally.plans.feed import (
     feed_lines,
     feed_tokens,
     line_token_counts,
+    ranged_feed_lines,
     ranged_feed_tokens,
 )
 from linetally.session import default_chunks, new_work_dir
@@ -134,9 +135,8 @@ def first_word_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_count_ignore_case(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
     """Each token with the count so far of its lower-cased word, in its original spelling."""
-    tokens = ranged_feed_tokens(spark, data_dir, keep=("line_id", "arrived_at"), chunks=chunks)
-    keyed = tokens.withColumn("word_key", word_key("word"))
-    counted = running_total(keyed, ["word_key"], TOKEN_ORDER)
+    lines = ranged_feed_lines(spark, data_dir, ("line_id", "arrived_at"), chunks)
+    counted = running_word_count(lines, whitespace_tokens("line"), LINE_ORDER, ["line_id"], word_key)
     return counted.select("line_id", "pos", "word", "count")
 
 
@@ -150,8 +150,8 @@ def case_sensitive_running_counts(
 
 def running_count_per_channel(spark: SparkSession, data_dir: str, chunks: int | None = None) -> DataFrame:
     """Each token with the count so far of its exact word within its channel."""
-    tokens = ranged_feed_tokens(spark, data_dir, keep=("line_id", "channel", "arrived_at"), chunks=chunks)
-    counted = running_total(tokens, ["channel", "word"], TOKEN_ORDER)
+    lines = ranged_feed_lines(spark, data_dir, ("line_id", "channel", "arrived_at"), chunks)
+    counted = running_word_count(lines, whitespace_tokens("line"), LINE_ORDER, ["line_id"], by=["channel"])
     return counted.select("line_id", "pos", "channel", "word", "count")
 
 

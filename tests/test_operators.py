@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linetally.operators import dense_sequence, distinct_by, order_ranges, running_total, top_k, top_k_per_group, with_copies
+from linetally.operators import dense_sequence, distinct_by, order_ranges, running_total, running_word_count, top_k, top_k_per_group, with_copies
 from linetally.session import work_root
 
 
@@ -68,6 +68,25 @@ def test_running_count_property(spark, pairs, chunks):
         assert sorted(counts) == list(range(1, len(counts) + 1))
 
 
+def test_running_word_count_shuffles_no_tokens(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 50), i, " ".join(rnd.choice("aAbBc") for _ in range(rnd.randint(1, 9)))) for i in range(400)]
+    df = spark.createDataFrame([*rows, *rows[:50]], "t INT, id INT, line STRING")
+    before = spark.createDataFrame([("a", 7)], "word_key STRING, before LONG")
+    lines = order_ranges(df, ["t", "id"], 5, _fresh(spark, "ranges"), distinct=True)
+    counted = running_word_count(lines, F.split("line", " "), ["t", "id"], ["id"], F.lower, before=before)
+    seen, wanted = {"a": 7}, set()
+    for _, i, line in sorted(rows):
+        for pos, word in enumerate(line.split(" ")):
+            seen[word.lower()] = seen.get(word.lower(), 0) + 1
+            wanted.add((i, pos, word, seen[word.lower()]))
+    got = [(r.id, r.pos, r.word, r["count"]) for r in counted.collect()]
+    assert len(got) == len(wanted) and set(got) == wanted
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Exchange rangepartitioning")]
+    assert "Window" in above and "Generate" in above and "Exchange" not in above
+
+
 def test_dense_sequence(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 20), i) for i in range(700)]
