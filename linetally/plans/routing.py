@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.functions import format_word_csv, word_key
-from linetally.operators import explode_tokens, order_ranges, running_total
+from linetally.operators import explode_tokens, order_ranges, running_word_count
 from linetally.operators.cutoff import at_or_before
 from linetally.plans.cutoffs import channel_tokens, with_stops
 from linetally.plans.feed import LINE_ORDER, TOKEN_ORDER, duck_lower, feed_lines
@@ -47,7 +47,16 @@ def routed_counts(spark: SparkSession, data_dir: str, chunks: int | None = None)
     """Kept tokens of listed channels with their running count per (channel, count_key)."""
     folder = new_work_dir(spark, "routed-ranges")
     ranged = order_ranges(routed_lines(spark, data_dir), LINE_ORDER, chunks or default_chunks(spark), folder)
-    return running_total(kept_routed_tokens(ranged), ["channel", "count_key"], TOKEN_ORDER)
+    return running_word_count(
+        ranged,
+        channel_tokens(F.col("tokenizer")),
+        LINE_ORDER,
+        ["line_id", "topic"],
+        lambda word: F.when(F.col("ignore_case"), word_key(word)).otherwise(word),
+        by=["channel"],
+        kept=at_or_before(TOKEN_ORDER, F.col("stop")),
+        key="count_key",
+    )
 
 
 def channel_routed_word_count_job(
