@@ -8,12 +8,12 @@ totals and changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import running_total
+from linetally.operators import running_total, running_word_count
 from linetally.session import remove_folder
 
 
@@ -49,6 +49,11 @@ class CarriedCounts:
         """Adds ``out``, the count (or sum of ``value``) so far of each row's key; ``tokens`` carries ``chunk``."""
         return running_total(tokens, [self.key], order, value=value, out=out, before=self.before(tokens.sparkSession, batch_id))
 
+    def count_words(self, lines: DataFrame, words: Column, batch_id: int, order: Sequence[str], keep: Sequence[str], fold: Callable[[Column], Column] = lambda word: word) -> DataFrame:
+        """One row per token of ``lines`` with its word's ``count`` so far; see :func:`running_word_count`."""
+        before = self.before(lines.sparkSession, batch_id)
+        return running_word_count(lines, words, order, keep, fold, before=before, key=self.key)
+
     def _write(self, totals: DataFrame, kind: str, batch_id: int) -> None:
         path = self._version(kind, batch_id)
         totals.write.mode("overwrite").parquet(path)

@@ -132,10 +132,19 @@ def new_lines(batch: DataFrame, batch_id: int, paths: JobPaths) -> DataFrame:
     return new_rows(batch, batch_id, ["line_id"], LINE_ORDER, default_chunks(batch.sparkSession), paths.sub("lines"))
 
 
-def _new_tokens(batch: DataFrame, batch_id: int, paths: JobPaths, tokenizer: str, ignore_case: bool) -> DataFrame:
-    """Tokens of the batch's new lines with ``chunk`` and ``word_key``, the word as it is counted."""
-    tokens = explode_tokens(new_lines(batch, batch_id, paths), TOKENIZERS[tokenizer]("line"), ["line_id", "arrived_at", "chunk"])
-    return tokens.withColumn("word_key", word_key("word") if ignore_case else F.col("word"))
+def _counted(counts: CarriedCounts, batch: DataFrame, batch_id: int, paths: JobPaths, tokenizer: str, ignore_case: bool) -> DataFrame:
+    """Tokens of the batch's new lines with their count so far and ``word_key``, the word as it is counted."""
+    lines = new_lines(batch, batch_id, paths).select(*LINE_ORDER, "line", "chunk")
+    return counts.count_words(lines, TOKENIZERS[tokenizer]("line"), batch_id, LINE_ORDER, LINE_ORDER, _fold(ignore_case))
+
+
+def _fold(ignore_case: bool) -> Callable[[Column], Column]:
+    return word_key if ignore_case else lambda word: word
+
+
+def _shaped(write: Callable[[DataFrame, int], None], shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Writes rows with columns that follow from the others, so that those need not be kept in the row files."""
+    return lambda rows, batch_id: write(shape(rows), batch_id)
 
 
 # --- running word counts -------------------------------------------------------------------------
@@ -163,20 +172,23 @@ def word_count_stream(
     counts = CarriedCounts(paths.sub("totals-so-far"), "word_key")
     text_col = "value" if form == "csv" else "out"
     fmt = {"csv": format_word_csv, "paren": format_word_paren, "equals": format_word_equals}[form]
-    columns = ["line_id", "pos", "word", "count", text_col, "word_key"]
+    columns = ["line_id", "pos", "word", "count"]
+
+    def shape(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(text_col, fmt("word", "count")).withColumn("word_key", _fold(ignore_case)(F.col("word")))
+
     if form == "csv":
         derived = [_message_writer(paths.messages, publish_topic or "counts", bootstrap_servers)]
     else:
         derived = [_text_writer(paths.text, text_col)]
-    save = write_batch_outputs(paths.rows, columns, [*derived, counts.carry])
+    save = write_batch_outputs(paths.rows, columns, [_shaped(w, shape) for w in (*derived, counts.carry)])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tokens = _new_tokens(batch, batch_id, paths, tokenizer, ignore_case)
-        save(counts.count(tokens, batch_id, STREAM_ORDER).withColumn(text_col, fmt("word", "count")), batch_id)
+        save(_counted(counts, batch, batch_id, paths, tokenizer, ignore_case), batch_id)
 
     lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
     run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
-    return read_rows(spark, paths.rows, f"{COUNT_ROWS}, {text_col} STRING")
+    return shape(read_rows(spark, paths.rows, COUNT_ROWS)).drop("word_key")
 
 
 # --- case-insensitive count with a stop word -----------------------------------------------------
@@ -196,13 +208,15 @@ def stop_word_count_stream(
     and the caller stops the query. Returns the written rows: line_id, pos, word, bucket, count, out.
     """
     counts = CarriedCounts(paths.sub("totals-so-far"), "word_key")
-    columns = ["line_id", "pos", "word", "bucket", "count", "out", "arrived_at"]
+    columns = ["line_id", "pos", "word", "bucket", "count", "arrived_at"]
+
+    def shape(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("out", format_word_equals("word", "count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if marker_exists(spark, paths.marker):
             return
-        tokens = _new_tokens(batch, batch_id, paths, "whitespace", ignore_case=True)
-        counted = counts.count(tokens, batch_id, STREAM_ORDER).withColumn("out", format_word_equals("word", "count"))
+        counted = _counted(counts, batch, batch_id, paths, "whitespace", ignore_case=True)
         staged = batch_folder(paths.sub("staged"), batch_id)
         counted.write.mode("overwrite").parquet(staged)
         rows = spark.read.parquet(staged)
@@ -220,7 +234,7 @@ def stop_word_count_stream(
             bound = F.struct(*[first[c].alias(c) for c in STREAM_ORDER])
             kept = rows.filter(at_or_before(STREAM_ORDER, bound))
         _rows_writer(paths.rows, columns)(kept.join(buckets, "word_key"), batch_id)
-        _text_writer(paths.text, "out")(spark.read.parquet(batch_folder(paths.rows, batch_id)), batch_id)
+        _shaped(_text_writer(paths.text, "out"), shape)(spark.read.parquet(batch_folder(paths.rows, batch_id)), batch_id)
         if stop is not None:
             marker = spark.createDataFrame(
                 [(batch_id, stop["line_id"], stop["pos"], stop["word"])],
@@ -231,11 +245,7 @@ def stop_word_count_stream(
     lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
     run_until_done(writer, stop_when=lambda: marker_exists(spark, paths.marker))
-    return read_rows(
-        spark,
-        paths.rows,
-        "line_id BIGINT, pos INT, word STRING, bucket INT, count BIGINT, out STRING, arrived_at TIMESTAMP",
-    )
+    return shape(read_rows(spark, paths.rows, "line_id BIGINT, pos INT, word STRING, bucket INT, count BIGINT, arrived_at TIMESTAMP"))
 
 
 def stop_point_stream(
@@ -296,20 +306,19 @@ def resumed_count_stream(
         F.col("word").alias("word_key"), F.col("count").alias("before")
     )
     counts = CarriedCounts(paths.sub("totals-so-far"), "word_key", saved)
-    columns = ["line_id", "pos", "word", "count", "out", "word_key", "arrived_at"]
-    save = write_batch_outputs(paths.rows, columns, [_text_writer(paths.text, "out"), counts.carry])
+    columns = ["line_id", "pos", "word", "count", "arrived_at"]
+
+    def shape(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("out", format_word_equals("word", "count")).withColumn("word_key", word_key("word"))
+
+    save = write_batch_outputs(paths.rows, columns, [_shaped(w, shape) for w in (_text_writer(paths.text, "out"), counts.carry)])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tokens = _new_tokens(batch, batch_id, paths, "whitespace", ignore_case=True)
-        save(counts.count(tokens, batch_id, STREAM_ORDER).withColumn("out", format_word_equals("word", "count")), batch_id)
+        save(_counted(counts, batch, batch_id, paths, "whitespace", ignore_case=True), batch_id)
 
     lines = line_stream(spark, source[0], source[1], max_files_per_trigger)
     run_until_done(lines.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
-    return read_rows(
-        spark,
-        paths.rows,
-        "line_id BIGINT, pos INT, word STRING, count BIGINT, out STRING, word_key STRING, arrived_at TIMESTAMP",
-    )
+    return shape(read_rows(spark, paths.rows, "line_id BIGINT, pos INT, word STRING, count BIGINT, arrived_at TIMESTAMP"))
 
 
 def save_resumed_snapshot(saved_counts: DataFrame, rows: DataFrame, table_dir: str) -> DataFrame:

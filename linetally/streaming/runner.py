@@ -45,14 +45,14 @@ def new_rows(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequen
     ``order`` they lie in, for skew-safe running totals. A retried batch replaces its folder.
     """
     time = order[0]
-    rows = batch.distinct()
+    rows = batch
     if batch_id > 0:
         span = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
         if span[0] is not None:
             low, high = (F.timestamp_micros(F.lit(x)) for x in span)
             earlier = batch.sparkSession.read.parquet(folder).filter((F.col("batch") < batch_id) & F.col(time).between(low, high))
             rows = rows.join(earlier.select(*keys), list(keys), "left_anti").select(*batch.columns)
-    return order_ranges(rows, order, chunks, f"{folder}/batch={batch_id}")
+    return order_ranges(rows, order, chunks, f"{folder}/batch={batch_id}", distinct=True)
 
 
 def batch_folder(root: str, batch_id: int) -> str:
