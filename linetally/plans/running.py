@@ -23,8 +23,11 @@ from linetally.plans.feed import (
     line_token_counts,
     ranged_feed_lines,
     ranged_feed_tokens,
+    tokens_of,
+    with_word_key,
 )
 from linetally.session import default_chunks, new_work_dir
+from linetally.sources import read_table
 
 TOKENIZE_WHITESPACE_SQL = r"""
 WITH lines AS (SELECT line_id, any_value(line) AS line FROM line_feed GROUP BY line_id),
@@ -170,10 +173,14 @@ def running_sum_by_key(spark: SparkSession, data_dir: str, chunks: int | None =
 def new_word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first token of each lower-cased word in stream order, with where and when it came.
 
-    A ``min`` over a struct led by the order key, aggregated partially per map task.
+    Each word's earliest time comes first, a plain number that needs no sorting of tokens. Where a word
+    came, and in which line if several arrived at that time, is then looked up in the lines of those times.
     """
-    tokens = feed_tokens(spark, data_dir, keep=("line_id", "channel", "arrived_at"))
-    keyed = tokens.withColumn("word_key", word_key("word"))
+    keep = ("line_id", "channel", "arrived_at")
+    feed = read_table(spark, data_dir, "line_feed").select(*keep, "line")
+    times = with_word_key(tokens_of(feed, keep=keep)).groupBy("word_key").agg(F.min("arrived_at").alias("arrived_at"))
+    lines = feed.join(times.select("arrived_at").distinct(), "arrived_at", "left_semi").distinct()
+    keyed = with_word_key(tokens_of(lines, keep=keep)).join(times, ["word_key", "arrived_at"], "left_semi")
     first = first_match_per_group(keyed, ["word_key"], F.lit(True), TOKEN_ORDER, ["channel", "word"])
     return first.select(
         "word_key",
