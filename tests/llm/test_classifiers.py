@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,16 @@ def test_gradients_of_the_network():
             less = loss()
             flat[i] = kept
             assert abs((more - less) / 2e-3 - grad.reshape(-1)[i]) < 1e-4, name
+
+
+def test_figures_of_a_large_batch_take_little_memory():
+    """Texts are taken apart slice by slice, with the same figures as one at a time."""
+    texts = [f"Plain words, number {i}: " + "a b c d " * 4000 for i in range(200)] + [None, "", "one"]
+    column = pa.array(texts)
+    tracemalloc.start()
+    found = quality.features(column)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 5 * column.nbytes
+    some = [0, 57, 199, 200, 201, 202]
+    assert (found[some] == np.concatenate([quality.features(column.slice(i, 1)) for i in some])).all()
