@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linetally.operators import order_ranges
-from linetally.session import setting
+from linetally.session import setting, write_compact
 
 
 def dedupe_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def write_batch_outputs(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(rows_folder, batch_id)
-        batch.select(*columns).write.mode("overwrite").parquet(folder)
+        write_compact(batch.select(*columns), folder)
         if derived:
             written = batch.sparkSession.read.parquet(folder)
             for w in derived:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import pathlib
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from linetally.plans.sql_views import define_word_view, first_word_query, register_stream_view, sql_stream_view
 from linetally.session import new_work_dir
 from linetally.sinks.csv_table import append_stream_to_table, create_csv_table, insert_rows
+from linetally.sinks.text import read_text_lines
 from linetally.sources.tables import SCHEMAS
 from linetally.streaming import jobs, windows
 from linetally.streaming.jobs import JobPaths
@@ -105,3 +107,29 @@ def test_long_blanks_and_words_take_one_pass(spark):
     for unit in units:
         value = (31 * value + unit) % 2**32
     assert row.tokens == ["a", "b"] and row.small == (value if value < 2**31 else value - 2**32)
+
+
+def folder_size(folder):
+    """Bytes of the files below a folder of the test session."""
+    return sum(f.stat().st_size for f in pathlib.Path(folder.removeprefix("file:")).rglob("*") if f.is_file())
+
+
+def land_many_words(spark, folder):
+    """Made-up lines of 40 words out of 3,000, one line a second; returns how many words there are."""
+    rng = random.Random(5)
+    rows = [(i, "ch-01", None, at(i), " ".join(f"word{rng.randrange(3000)}" for _ in range(40))) for i in range(5000)]
+    land(spark, folder, rows, 2)
+    return 40 * len(rows)
+
+
+def test_files_of_a_word_count_are_compact(spark):
+    root = new_work_dir(spark, "stream-test")
+    count = land_many_words(spark, f"{root}/in")
+    text, sent = JobPaths(f"{root}/text-job"), JobPaths(f"{root}/message-job")
+    jobs.word_count_stream(spark, (f"{root}/in", "*.parquet"), text, form="paren")
+    jobs.word_count_stream(spark, (f"{root}/in", "*.parquet"), sent, form="csv")
+    written = read_text_lines(spark, text.text)
+    assert written.count() == written.distinct().count() == count
+    sizes = {"rows": folder_size(text.rows), "text": folder_size(text.text), "messages": folder_size(sent.messages)}
+    most = {"rows": 3.3}  # bytes a token
+    assert {name: sizes[name] / count for name in most if sizes[name] > most[name] * count} == {}
