@@ -102,10 +102,11 @@ def _rows_writer(folder: str, columns: list[str]):
 
 
 def _text_writer(folder: str, column: str):
+    """Text lines in gzip files: one line per token repeats most of the one before, so plain files take several times the space."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(
-            batch_folder(folder, batch_id)
-        )
+        lines = batch.select(F.col(column).alias("value")).write.mode("overwrite")
+        lines.option("lineSep", "\n").option("compression", "gzip").text(batch_folder(folder, batch_id))
 
     return write
 
