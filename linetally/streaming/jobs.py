@@ -31,7 +31,7 @@ from linetally.plans.messages import decode_records, quarantined_messages
 from linetally.sinks.messages import message_records, publish_messages
 from linetally.sinks.snapshots import write_snapshot
 from linetally.sources import line_stream, message_stream
-from linetally.session import default_chunks
+from linetally.session import default_chunks, write_compact
 from linetally.streaming.counter import CarriedCounts
 from linetally.streaming.runner import (
     batch_folder,
@@ -118,7 +118,7 @@ def _message_writer(folder: str, topic: str | Column, bootstrap_servers: str | N
         if bootstrap_servers:
             publish_messages(batch, bootstrap_servers, topic)
         else:
-            message_records(batch, "value", topic).write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+            write_compact(message_records(batch, "value", topic), batch_folder(folder, batch_id))
 
     return write
 

@@ -131,5 +131,5 @@ def test_files_of_a_word_count_are_compact(spark):
     written = read_text_lines(spark, text.text)
     assert written.count() == written.distinct().count() == count
     sizes = {"rows": folder_size(text.rows), "text": folder_size(text.text), "messages": folder_size(sent.messages)}
-    most = {"rows": 3.3, "text": 4}  # bytes a token
+    most = {"rows": 3.3, "text": 4, "messages": 2}  # bytes a token
     assert {name: sizes[name] / count for name in most if sizes[name] > most[name] * count} == {}
