@@ -45,6 +45,8 @@ from linetally.streaming.runner import (
 TOKENIZERS = {"whitespace": whitespace_tokens, "space": space_tokens}
 LINE_ORDER = ["arrived_at", "line_id"]
 STREAM_ORDER = [*LINE_ORDER, "pos"]
+#: So many of the most common words have their routing bucket looked up; that of others is worked out for each token.
+COMMON_WORDS = 20_000
 
 
 @dataclass
@@ -96,7 +98,7 @@ def read_rows(spark: SparkSession, folder: str, schema: str, per_batch: bool = T
 
 def _rows_writer(folder: str, columns: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+        write_compact(batch.select(*columns), batch_folder(folder, batch_id))
 
     return write
 
@@ -219,11 +221,12 @@ def stop_word_count_stream(
             return
         counted = _counted(counts, batch, batch_id, paths, "whitespace", ignore_case=True)
         staged = batch_folder(paths.sub("staged"), batch_id)
-        counted.write.mode("overwrite").parquet(staged)
+        write_compact(counted, staged)
         rows = spark.read.parquet(staged)
         counts.carry(rows, batch_id)
-        # The hash is computed once for each distinct word.
-        buckets = rows.select("word_key").distinct().withColumn("bucket", hash_bucket(java_string_hash("word_key")))
+        # Common words are hashed once and sent to all tasks, so that no token is shuffled for its bucket.
+        bucket = hash_bucket(java_string_hash("word_key"))
+        common = rows.groupBy("word_key").count().orderBy(F.desc("count")).limit(COMMON_WORDS).select("word_key", bucket.alias("_known"))
         stop = (
             rows.filter(equals_ignore_case("word", stop_word))
             .agg(F.min(F.struct(F.unix_micros("arrived_at").alias("at"), "line_id", "pos", "word")).alias("s"))
@@ -234,7 +237,8 @@ def stop_word_count_stream(
             first = {"arrived_at": F.timestamp_micros(F.lit(stop["at"])), "line_id": F.lit(stop["line_id"]), "pos": F.lit(stop["pos"])}
             bound = F.struct(*[first[c].alias(c) for c in STREAM_ORDER])
             kept = rows.filter(at_or_before(STREAM_ORDER, bound))
-        _rows_writer(paths.rows, columns)(kept.join(buckets, "word_key"), batch_id)
+        placed = kept.join(F.broadcast(common), "word_key", "left").withColumn("bucket", F.coalesce("_known", bucket))
+        _rows_writer(paths.rows, columns)(placed, batch_id)
         _shaped(_text_writer(paths.text, "out"), shape)(spark.read.parquet(batch_folder(paths.rows, batch_id)), batch_id)
         if stop is not None:
             marker = spark.createDataFrame(

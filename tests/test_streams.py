@@ -133,3 +133,12 @@ def test_files_of_a_word_count_are_compact(spark):
     sizes = {"rows": folder_size(text.rows), "text": folder_size(text.text), "messages": folder_size(sent.messages)}
     most = {"rows": 3.3, "text": 4, "messages": 2}  # bytes a token
     assert {name: sizes[name] / count for name in most if sizes[name] > most[name] * count} == {}
+
+
+def test_buckets_of_common_and_rare_words(spark, monkeypatch):
+    root = new_work_dir(spark, "stream-test")
+    land(spark, f"{root}/in", [(i, "ch-01", None, at(i), text) for i, text in enumerate(["b b B a", "zebra polygenelubricants b"])], 1)
+    monkeypatch.setattr(jobs, "COMMON_WORDS", 1)
+    got = jobs.stop_word_count_stream(spark, (f"{root}/in", "*.parquet"), JobPaths(f"{root}/job")).collect()
+    assert len(got) == 7
+    assert {r.word: r.bucket for r in got} == {"a": 1, "b": 0, "B": 0, "zebra": 0, "polygenelubricants": 0}
