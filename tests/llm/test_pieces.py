@@ -33,6 +33,15 @@ def test_ids_and_texts_equal_the_library(library):
         assert own.decode(ids, np.array([0, len(ids)])) == [library.decode(ids.tolist())], text
 
 
+def test_pairs_that_stay_apart_are_told_without_merging():
+    own, rng = pieces.codec(open(MODEL, "rb").read()), random.Random(6)
+    known = [piece for piece in own.halves if len(piece) < 7]
+    pairs = [(rng.choice(known), rng.choice(known)) for _ in range(10_000)]
+    pairs += [(piece[:at], piece[at:]) for piece in known[:5000] for at in range(1, len(piece)) if {piece[:at], piece[at:]} <= own.halves.keys()]
+    pairs += [(piece, piece) for piece in known]
+    assert all(own.stay_apart(*pair) == (own.merged("".join(pair)) == [*pair]) for pair in pairs)
+
+
 def test_columns_and_odd_rows(spark, library):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate([*ODD, None, "a"])], "doc_id long, text string, ids int").repartition(3)
     encoded = pieces.encode(docs, MODEL)
