@@ -87,6 +87,15 @@ def test_running_word_count_shuffles_no_tokens(spark):
     assert "Window" in above and "Generate" in above and "Exchange" not in above
 
 
+def test_tokens_of_small_chunks_are_sorted_apart(spark):
+    lines = spark.range(400).select("id", F.lit("a b a").alias("line"))
+    ranged = order_ranges(lines, ["id"], 4, _fresh(spark, "apart"))
+    counted = running_word_count(ranged, F.split("line", " "), ["id"], ["id"])
+    rows = counted.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["count"] for r in rows if r.word == "a") == list(range(1, 801))
+    assert len({r.task for r in rows}) == 4
+
+
 def test_dense_sequence(spark):
     rnd = random.Random(11)
     rows = [(rnd.randint(0, 20), i) for i in range(700)]
