@@ -40,3 +40,12 @@ def test_damage_is_noticed():
     for bad in (bytes(table), bytes(chunk), bytes(chunk[:-2]), b"else" + bytes(chunk[4:])):
         with pytest.raises(ValueError):
             idcoder.decode(bad)
+
+
+def test_ids_that_only_an_unlikely_guess_expects():
+    # A walk that takes each step between two of eight ids once and ends where it began.
+    walk = [x for a in range(8) for b in range(a, 8) for x in ((a,) if a == b else (a, b))]
+    # The same walk over and over: the two ids before tell the next one, the last id alone never does. Then chance.
+    blocks = [np.concatenate((np.resize(walk, idcoder.BLOCK - 60), RNG.integers(0, 8, 60))) for _ in range(400)]
+    ids = np.concatenate(blocks)
+    assert (idcoder.decode(idcoder.encode(ids)) == ids).all()

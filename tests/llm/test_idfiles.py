@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from linetally.llm import idfiles
@@ -45,3 +46,21 @@ def test_repeated_null_and_no_rows(spark):
         rows = idfiles.read_ids(spark, folder).orderBy("start").collect()
         assert len(rows) == count
         assert [r.start for r in rows] == [0, 3, 5][:count]
+
+
+def test_new_words_of_many_texts_are_looked_up_together():
+    with open(FILE, encoding="utf-8") as file:
+        cache = idfiles.WordCache(file.read())
+    library, calls = cache.library, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    cache.library = Counted()
+    texts = [f"some word{chr(97 + i % 26)}{chr(97 + i // 26)}, and more." for i in range(600)]
+    ids, sizes = cache.encode(pa.array(texts))
+    want = [library.encode(text).ids for text in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+    assert len(calls) < 5
